@@ -72,7 +72,7 @@ def whole_seconds(start: Column, end: Column) -> Column:
 
 def unique_events(events: DataFrame) -> DataFrame:
     """Drop exact repeats; rows equal in (game_session, event_count) are copies."""
-    return events.repartition("game_session").dropDuplicates(["game_session", "event_count"])
+    return events.dropDuplicates(["game_session", "event_count"])
 
 
 def session_summary(events: DataFrame, with_codes: bool = False) -> DataFrame:

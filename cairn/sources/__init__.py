@@ -1,5 +1,5 @@
-"""Readers and writers: declared-schema table loads, raw file ingest, sinks."""
+"""Table sources: declared schemas, batch and streaming readers."""
 
-from cairn.sources.tables import CATEGORICAL_ACCESS_COLUMNS, SCHEMAS, load, table_path
+from cairn.sources.tables import CATEGORICAL_ACCESS_COLUMNS, SCHEMAS, load, stream, stream_table, table_path
 
-__all__ = ["CATEGORICAL_ACCESS_COLUMNS", "SCHEMAS", "load", "table_path"]
+__all__ = ["CATEGORICAL_ACCESS_COLUMNS", "SCHEMAS", "load", "stream", "stream_table", "table_path"]

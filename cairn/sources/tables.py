@@ -119,3 +119,26 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet stream with a declared schema over a folder of files or one file.
+
+    A folder is watched for new files; a single file is addressed by a one-item
+    glob, because the file source needs a folder or a pattern.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        parent, leaf = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/{{{leaf}}}"
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one domain table as a stream with its declared schema."""
+    return stream(spark, table_path(root, name), SCHEMAS[name], max_files)
