@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from cairn.functions.text import code_points
 
 
-def indices(n: Column) -> Column:
-    """0 .. n-1 as an array; empty when n is 0."""
-    return F.slice(F.sequence(F.lit(0), n), 1, n)
-
-
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
 
@@ -50,20 +45,18 @@ def vigenere(text: Column, key: str, decrypt: bool = False) -> Column:
         shifts = [-s for s in shifts]
     key_arr = F.array(*[F.lit(s) for s in shifts])
     chars = code_points(text)
-    n = F.size(chars)
-    idx = indices(n)
-    letters = F.filter(idx, lambda i: _is_ascii_letter(chars.getItem(i)))
-    others = F.filter(idx, lambda i: ~_is_ascii_letter(chars.getItem(i)))
+    tagged = F.transform(chars, lambda ch, i: F.struct(i.alias("pos"), ch.alias("ch")))
+    letters = F.filter(tagged, lambda x: _is_ascii_letter(x["ch"]))
+    others = F.filter(tagged, lambda x: ~_is_ascii_letter(x["ch"]))
     shifted = F.transform(
         letters,
-        lambda p, k: F.struct(
-            p.alias("pos"), _shift_letter(chars.getItem(p), key_arr.getItem(F.pmod(k, F.lit(len(shifts))))).alias("ch")
+        lambda x, k: F.struct(
+            x["pos"].alias("pos"), _shift_letter(x["ch"], key_arr.getItem(F.pmod(k, F.lit(len(shifts))))).alias("ch")
         ),
     )
-    kept = F.transform(others, lambda p: F.struct(p.alias("pos"), chars.getItem(p).alias("ch")))
-    ordered = F.array_sort(F.concat(shifted, kept))
+    ordered = F.array_sort(F.concat(shifted, others))
     out = F.array_join(F.transform(ordered, lambda x: x["ch"]), "")
-    return F.when(n > 0, out).otherwise(text)
+    return F.when(F.size(chars) > 0, out).otherwise(text)
 
 
 def _rail(i: Column, rails: int) -> Column:
@@ -77,16 +70,16 @@ def _rail(i: Column, rails: int) -> Column:
 def rail_fence_encode(text: Column, rails: int) -> Column:
     """Write the text in a zigzag over ``rails`` rails and read it rail by rail."""
     chars = code_points(text)
-    idx = indices(F.size(chars))
-    order = F.array_sort(F.transform(idx, lambda i: F.struct(_rail(i, rails).alias("r"), i.alias("i"), chars.getItem(i).alias("ch"))))
+    order = F.array_sort(
+        F.transform(chars, lambda ch, i: F.struct(_rail(i, rails).alias("r"), i.alias("i"), ch.alias("ch")))
+    )
     return F.when(F.size(chars) > 0, F.array_join(F.transform(order, lambda x: x["ch"]), "")).otherwise(text)
 
 
 def rail_fence_decode(cipher: Column, rails: int) -> Column:
     """Invert :func:`rail_fence_encode`: the j-th cipher character goes to the j-th zigzag slot."""
     chars = code_points(cipher)
-    idx = indices(F.size(chars))
-    slots = F.array_sort(F.transform(idx, lambda i: F.struct(_rail(i, rails).alias("r"), i.alias("i"))))
-    placed = F.transform(slots, lambda s, j: F.struct(s["i"].alias("i"), chars.getItem(j).alias("ch")))
+    slots = F.array_sort(F.transform(chars, lambda ch, i: F.struct(_rail(i, rails).alias("r"), i.alias("i"))))
+    placed = F.zip_with(slots, chars, lambda s, ch: F.struct(s["i"].alias("i"), ch.alias("ch")))
     ordered = F.array_sort(placed)
     return F.when(F.size(chars) > 0, F.array_join(F.transform(ordered, lambda x: x["ch"]), "")).otherwise(cipher)
