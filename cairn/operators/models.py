@@ -33,3 +33,21 @@ def seeded_uniform(key: Column, seed: int) -> Column:
     """A uniform draw in [0, 1) that depends only on (key, seed)."""
     h = F.xxhash64(F.lit(seed), key)
     return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
+
+
+def long_to_vector(long: DataFrame, key: str, index: str, value: str, size: int, out: str = "features") -> DataFrame:
+    """Sparse feature vectors from long (key, index, value) rows.
+
+    Entries are gathered per key (bounded by that row's non-zero features) and
+    sorted JVM-side; a small Python helper only wraps the two arrays into a
+    ``SparseVector``.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    entries = long.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v")))).alias(
+            "e"
+        )
+    )
+    to_vector = F.udf(lambda idx, vals: SparseVector(size, idx, vals), VectorUDT())
+    return entries.select(key, to_vector(F.col("e.i"), F.col("e.v")).alias(out))
