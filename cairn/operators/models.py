@@ -51,3 +51,21 @@ def long_to_vector(long: DataFrame, key: str, index: str, value: str, size: int,
     )
     to_vector = F.udf(lambda idx, vals: SparseVector(size, idx, vals), VectorUDT())
     return entries.select(key, to_vector(F.col("e.i"), F.col("e.v")).alias(out))
+
+
+def score_with_saved_model(rows: DataFrame, model_path: str, keep: Sequence[str], positive: int | None = 1) -> DataFrame:
+    """Score rows with a saved Spark ML pipeline (for example a trained network).
+
+    The fitted stages run inside each task over that task's rows, so scoring
+    scales with the partitions of ``rows``; only the model's parameters are
+    shipped to executors. With ``positive`` set, that class's probability is
+    returned next to the predicted class.
+    """
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    scored = model.transform(rows)
+    cols = [*keep, F.col("prediction").alias("prediction")]
+    if positive is not None and "probability" in scored.columns:
+        cols.append(class_probability(positive).alias("probability"))
+    return scored.select(*cols)
