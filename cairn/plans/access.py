@@ -228,7 +228,7 @@ def score_blend_of(requests: DataFrame, weights: tuple[float, float, float] = (0
 
 
 def cooccurrence_svd_of(
-    requests: DataFrame, a: str = "resource", b: str = "mgr_id", max_iter: int = 300, tol: float = 1e-12
+    requests: DataFrame, a: str = "resource", b: str = "mgr_id", max_iter: int = 300, tol: float = 1e-13
 ) -> DataFrame:
     """First singular component of the TF-IDF matrix of ``b`` values per ``a`` value.
 
@@ -251,18 +251,18 @@ def cooccurrence_svd_of(
     v = x.select("term").distinct().withColumn("v", F.lit(1.0))
     norm_v = v.agg(F.sqrt(F.sum(F.col("v") * F.col("v")))).first()[0]
     v = v.withColumn("v", F.col("v") / F.lit(norm_v))
+    previous = None
     for i in range(max_iter):
         u = x.join(v, "term").groupBy("doc").agg(F.sum(F.col("x") * F.col("v")).alias("u"))
         nv = x.join(u, "doc").groupBy("term").agg(F.sum(F.col("x") * F.col("u")).alias("v"))
-        length = nv.agg(F.sqrt(F.sum(F.col("v") * F.col("v")))).first()[0]
-        nv = nv.withColumn("v", F.col("v") / F.lit(length))
         nv = materialize(nv) if i % 10 == 9 else nv.cache()
-        delta = nv.join(v.withColumnRenamed("v", "old"), "term", "full").agg(
-            F.max(F.abs(F.coalesce(F.col("v"), F.lit(0.0)) - F.coalesce(F.col("old"), F.lit(0.0))))
-        ).first()[0]
-        v = nv
-        if delta is not None and delta < tol:
+        # ||X^T X v|| converges to the top eigenvalue; its change bounds the
+        # remaining error of v, so one action per iteration suffices
+        length = nv.agg(F.sqrt(F.sum(F.col("v") * F.col("v")))).first()[0]
+        v = nv.withColumn("v", F.col("v") / F.lit(length))
+        if previous is not None and abs(length - previous) <= tol * length:
             break
+        previous = length
     component = x.join(v, "term").groupBy("doc").agg(F.sum(F.col("x") * F.col("v")).alias("component"))
     return component.select(F.col("doc").alias("value"), "component")
 
