@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.frames import top_k_labels
 from cairn.operators.models import assemble, save_model, write_csv
 from cairn.operators.stats import collect_bounded
 from cairn.plans.baskets import department_lines_of, trip_features_of
@@ -126,3 +127,10 @@ def forest_trip_types(spark: SparkSession, root: str) -> DataFrame:
     out = output_path(spark, "forest_trip_types", root, "run")
     pred, _ = forest_trip_types_of(load(spark, root, "basket_scans"), out)
     return pred
+
+
+def trip_type_top5(spark: SparkSession, root: str) -> DataFrame:
+    """The five likeliest trip types of every unlabelled trip, best first."""
+    scored, _ = trip_type_model_of(load(spark, root, "basket_scans"))
+    classes = {c: c.split("_", 1)[1] for c in scored.columns if c.startswith("TripType_")}
+    return top_k_labels(scored, "visit_number", classes, 5).withColumnRenamed("label", "trip_type")

@@ -28,7 +28,9 @@ def labelled_trips(scans: DataFrame) -> DataFrame:
 
 
 def trip_features_of(scans: DataFrame) -> DataFrame:
-    lines = scans.repartition("visit_number")
+    # no up-front repartition by trip: each aggregate combines map-side first,
+    # so a trip holding a large share of the lines never lands whole in one task
+    lines = scans
     sc = F.col("scan_count")
     totals = lines.groupBy("visit_number").agg(
         F.max("trip_type").alias("trip_type"),
@@ -61,7 +63,7 @@ def department_lines_of(scans: DataFrame) -> DataFrame:
 
 
 def trip_mode_department_of(scans: DataFrame) -> DataFrame:
-    lines = scans.repartition("visit_number")
+    lines = scans
     per_dept = department_lines_of(lines)
     mode = per_dept.groupBy("visit_number").agg(
         F.min(F.struct((-F.col("lines")).alias("neg_lines"), F.col("department_description"))).alias("m")

@@ -126,3 +126,26 @@ def augment_images_of(pairs: DataFrame, seed: int) -> DataFrame:
         "image_id", "height", "width", "channels", "pixels", "mask", F.element_at(ops, (choice + 1).cast("int")).alias("operation")
     )
     return tagged.mapInPandas(_augment_batches, AUGMENTED_SCHEMA)
+
+
+def pixels_to_rows(prepared: DataFrame) -> DataFrame:
+    """One row per pixel: id ``<image>_<row>_<col>`` (1-based) and value.
+
+    Channels are averaged; rows and columns come from the row-major position.
+    """
+    per_pixel = F.transform(
+        F.sequence(F.lit(0), F.col("height") * F.col("width") - 1),
+        lambda p: F.struct(
+            p.alias("p"),
+            F.aggregate(
+                F.slice(F.col("pixels"), p * F.col("channels") + 1, F.col("channels")), F.lit(0.0), lambda a, x: a + x
+            ).alias("s"),
+        ),
+    )
+    exploded = prepared.select("image_id", "width", "channels", F.explode(per_pixel).alias("x"))
+    row = F.floor(F.col("x.p") / F.col("width")) + 1
+    col = F.pmod(F.col("x.p"), F.col("width")) + 1
+    return exploded.select(
+        F.concat_ws("_", F.col("image_id"), row.cast("string"), col.cast("string")).alias("id"),
+        (F.col("x.s") / F.col("channels")).alias("value"),
+    )
