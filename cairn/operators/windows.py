@@ -88,16 +88,21 @@ def running_totals(
     offsets = totals.select(
         *by,
         "__chunk",
+        F.count(F.lit(1)).over(prev_w).alias("__earlier"),
         *[
             _AGG[kind](F.col(tmp_names[name])).over(prev_w).alias(f"__o_{tmp_names[name]}")
             for name, (kind, _) in values.items()
         ],
     )
+    # Only a group that continues from an earlier chunk has an offset, and the
+    # range cut lets at most one group straddle each chunk boundary: at most
+    # n - 1 rows remain, so they are broadcast and the large side is not shuffled.
+    offsets = offsets.filter(F.col("__earlier") > 0).drop("__earlier")
     cond = reduce(
         lambda a, b: a & b,
         [local[b].eqNullSafe(offsets[b]) for b in by] + [local["__chunk"] == offsets["__chunk"]],
     )
-    joined = local.join(offsets, cond, "left")
+    joined = local.join(F.broadcast(offsets), cond, "left")
     out_cols = [local[c] for c in df.columns]
     result_cols = [
         _combine(kind, local[f"__l_{tmp_names[name]}"], offsets[f"__o_{tmp_names[name]}"]).alias(name)
