@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators.stats import collect_bounded, exact_percentiles, pairwise_correlations, quadratic_kappa
 from cairn.operators.windows import running_totals
-from cairn.session import output_path
+from cairn.session import materialize, output_path
 from cairn.sources import load
 
 # The one assessment whose attempts are logged under code 4110; all others use 4100.
@@ -313,43 +313,56 @@ def correlated_features_of(features: DataFrame, threshold: float = 0.995) -> Dat
     return features.sparkSession.createDataFrame(rows, "feature string, r_max double, dropped boolean")
 
 
+def _is_early(cutoff: str) -> Column:
+    """Sessions starting before the cutoff; the late period is all the rest."""
+    start = F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    return F.coalesce(F.col("session_start") < start, F.lit(False))
+
+
 def period_drift_of(features: DataFrame, cutoff: str = "2025-04-01", feature: str = "prior_events") -> DataFrame:
-    early_flag = F.col("session_start") < F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    tagged = features.select(early_flag.alias("early"), F.col(feature).cast("double").alias("x"))
+    # late is everything not early, unknown starts included; a null value has
+    # no bin and is left out of both periods' shares
+    early_flag = _is_early(cutoff)
+    # the feature plan is long; the two columns needed are written once and
+    # both passes (the early p95, then the histogram) read them back
+    tagged = materialize(
+        features.select(early_flag.alias("early"), F.col(feature).cast("double").alias("x")).filter(
+            F.col("x").isNotNull()
+        )
+    )
     (p95,) = exact_percentiles(tagged.filter("early"), "x", [0.95])
     p95 = float(p95 or 0.0)
     clipped = F.least(F.greatest(F.col("x"), F.lit(0.0)), F.lit(p95))
     width = p95 / 10.0
     bin_ = F.lit(0) if width == 0 else F.least(F.floor(clipped / F.lit(width)), F.lit(9)).cast("int")
-    counts = tagged.groupBy("early", bin_.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    per_period = counts.groupBy("early").agg(F.sum("n").alias("total"))
-    shares = counts.join(per_period, "early").select(
-        "bin", F.col("early"), (F.col("n") / F.col("total")).alias("share")
-    )
-    grid = features.sparkSession.range(10).select(F.col("id").cast("int").alias("bin"))
-    e = shares.filter("early").select("bin", F.col("share").alias("e"))
-    lt = shares.filter("not early").select("bin", F.col("share").alias("l"))
-    diff = grid.join(e, "bin", "left").join(lt, "bin", "left").na.fill(0.0, ["e", "l"])
-    return diff.agg(
-        F.lit(p95).alias("p95"), F.avg((F.col("e") - F.col("l")) * (F.col("e") - F.col("l"))).alias("mse")
+    counts = tagged.groupBy(bin_.alias("bin")).agg(
+        F.count(F.when(F.col("early"), 1)).alias("n_early"), F.count(F.when(~F.col("early"), 1)).alias("n_late")
     )
+    # at most ten bins, so the whole-frame totals are bounded
+    everything = Window.partitionBy()
+    share_early = F.coalesce(F.try_divide(F.col("n_early"), F.sum("n_early").over(everything)), F.lit(0.0))
+    share_late = F.coalesce(F.try_divide(F.col("n_late"), F.sum("n_late").over(everything)), F.lit(0.0))
+    diff = counts.select("bin", (share_early - share_late).alias("d"))
+    # bins with no rows in either period add zero to the mean over all ten
+    return diff.agg(F.lit(p95).alias("p95"), (F.coalesce(F.sum(F.col("d") * F.col("d")), F.lit(0.0)) / 10.0).alias("mse"))
 
 
 def mean_shift_adjust_of(features: DataFrame, cutoff: str = "2025-04-01") -> DataFrame:
-    early_flag = F.col("session_start") < F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    means = features.groupBy(early_flag.alias("early")).agg(
-        *[F.avg(F.col(c).cast("double")).alias(c) for c in HISTORY_FEATURES]
+    early = _is_early(cutoff)
+    # one pass: each feature's early and late means as conditional averages
+    means = features.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"),
+                F.avg(F.when(early, F.col(c).cast("double"))).alias("e"),
+                F.avg(F.when(~early, F.col(c).cast("double"))).alias("l"),
+            ).alias(c)
+            for c in HISTORY_FEATURES
+        ]
     )
-    long = means.select(
-        "early",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("m")) for c in HISTORY_FEATURES])).alias("x"),
-    ).select("early", "x.feature", "x.m")
-    e = long.filter("early").select("feature", F.col("m").alias("e"))
-    lt = long.filter("not early").select("feature", F.col("m").alias("l"))
-    names = features.sparkSession.createDataFrame([(c,) for c in HISTORY_FEATURES], "feature string")
-    joined = names.join(e, "feature", "left").join(lt, "feature", "left")
+    long = means.select(F.explode(F.array(*[F.col(c) for c in HISTORY_FEATURES])).alias("m")).select("m.*")
     ratio = F.when(F.col("l") != 0, F.col("e") / F.col("l"))
-    return joined.select(
+    return long.select(
         "feature",
         ratio.alias("ratio"),
         F.coalesce((ratio >= 0.1) & (ratio <= 10.0), F.lit(False)).alias("adjusted"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.sources import load
@@ -28,44 +28,73 @@ PENALTY_BY_RANK = [
 ]
 
 
-def assignment_cost_of(families: DataFrame) -> DataFrame:
+def _ranked(families: DataFrame) -> DataFrame:
     choices = F.array(*[F.col(f"choice_{i}") for i in range(10)])
     pos = F.array_position(choices, F.col("assigned_day"))
     rank = F.when(pos > 0, pos - 1).otherwise(10).cast("int")
     fixed = F.array(*[F.lit(a) for a, _ in PENALTY_BY_RANK])
     per_person = F.array(*[F.lit(b) for _, b in PENALTY_BY_RANK])
     penalty = F.get(fixed, rank) + F.get(per_person, rank) * F.col("n_people")
-    return families.select("family_id", rank.alias("rank"), penalty.cast("long").alias("penalty"))
+    return families.select(
+        "family_id", "assigned_day", "n_people", rank.alias("rank"), penalty.cast("long").alias("penalty")
+    )
 
 
-def occupancy_cost_of(families: DataFrame) -> DataFrame:
-    spark = families.sparkSession
-    people = families.groupBy(F.col("assigned_day").alias("day")).agg(F.sum("n_people").cast("long").alias("people"))
-    days = spark.range(1, DAYS + 1).select(F.col("id").cast("int").alias("day"))
-    filled = days.join(people, "day", "left").na.fill(0, ["people"])
-    # the calendar has a fixed 100 days, so one ordered pass is bounded
-    nxt = F.coalesce(F.lead("people").over(Window.orderBy("day")), F.col("people"))
-    n = F.col("people").cast("double")
-    term = F.greatest(
+def assignment_cost_of(families: DataFrame) -> DataFrame:
+    return _ranked(families).select("family_id", "rank", "penalty")
+
+
+def _term(people: Column, nxt: Column) -> Column:
+    n = people.cast("double")
+    return F.greatest(
         F.lit(0.0),
         (n - F.lit(float(MIN_OCCUPANCY))) / F.lit(400.0) * F.pow(n, F.lit(0.5) + F.abs(n - nxt) / F.lit(50.0)),
     )
+
+
+def _calendar(per_day: DataFrame) -> DataFrame:
+    """Per-day rows (day, ...) onto the 100-day calendar, keeping days outside it.
+
+    ``people`` is 0 on calendar days nobody is assigned to and null outside
+    the calendar, where no accounting term applies.
+    """
+    days = per_day.sparkSession.range(1, DAYS + 1).select(
+        F.col("id").cast("int").alias("day"), F.lit(True).alias("in_calendar")
+    )
+    joined = days.join(per_day, "day", "full")
+    in_cal = F.coalesce(F.col("in_calendar"), F.lit(False))
+    people = F.when(in_cal, F.coalesce(F.col("people"), F.lit(0)))
+    rest = [c for c in joined.columns if c not in ("in_calendar", "people")]
+    filled = joined.select(*rest, people.alias("people"), in_cal.alias("on_calendar"))
+    # the calendar has a fixed 100 days and the rest are distinct assigned
+    # days, so this ordered pass is bounded
+    nxt = F.coalesce(F.lead("people").over(Window.partitionBy("on_calendar").orderBy("day")), F.col("people"))
     return filled.select(
-        "day",
-        "people",
+        "*",
         F.col("people").between(MIN_OCCUPANCY, MAX_OCCUPANCY).alias("within"),
-        term.alias("term"),
+        _term(F.col("people"), nxt).alias("term"),
     )
 
 
+def occupancy_cost_of(families: DataFrame) -> DataFrame:
+    people = families.groupBy(F.col("assigned_day").alias("day")).agg(F.sum("n_people").cast("long").alias("people"))
+    return _calendar(people).filter("on_calendar").select("day", F.col("people").cast("long"), "within", "term")
+
+
 def schedule_cost_of(families: DataFrame) -> DataFrame:
-    pref = assignment_cost_of(families).agg(F.sum("penalty").cast("long").alias("preference_cost"))
-    occ = occupancy_cost_of(families).agg(
-        F.sum("term").alias("accounting_cost"), F.min(F.col("within").cast("int")).cast("boolean").alias("valid")
+    # One scan: penalties and people are summed per assigned day (map-side
+    # partial aggregation, at most one row per distinct day), and the per-day
+    # rows meet the calendar on the day key, so no global rows are paired.
+    per_day = _ranked(families).groupBy(F.col("assigned_day").alias("day")).agg(
+        F.sum("penalty").alias("penalty"), F.sum("n_people").cast("long").alias("people")
+    )
+    summed = _calendar(per_day).agg(
+        F.coalesce(F.sum("penalty"), F.lit(0)).cast("long").alias("preference_cost"),
+        F.sum("term").alias("accounting_cost"),
+        F.min(F.col("within").cast("int")).cast("boolean").alias("valid"),
     )
-    both = pref.join(occ, how="inner", on=F.lit(True))
     total = F.col("preference_cost") + F.col("accounting_cost") + F.when(F.col("valid"), 0).otherwise(INVALID_PENALTY)
-    return both.select("preference_cost", "accounting_cost", "valid", total.cast("double").alias("total"))
+    return summed.select("preference_cost", "accounting_cost", "valid", total.cast("double").alias("total"))
 
 
 def assignment_cost(spark: SparkSession, root: str) -> DataFrame:
