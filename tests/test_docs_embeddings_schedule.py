@@ -92,3 +92,17 @@ def test_html_to_words_drops_markup_and_stop_words(spark):
     df = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
     r = d.html_to_words_of(df).first()
     assert r.words == "quick brown fox lazy dog"
+
+
+def test_single_gaussian_loglik_matches_numpy(spark):
+    import math
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 4)) @ np.array([[2.0, 0, 0, 0], [0.5, 1.0, 0, 0], [0, 0, 0.3, 0], [1.0, 0, 0, 4.0]])
+    x[:5] = x[0]  # repeated vectors
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id int, embedding array<double>")
+    got, n = e._single_gaussian_loglik(frame.repartition(7), 4)
+    cov = np.cov(x.T, bias=True) + np.eye(4) * 1e-6
+    _, logdet = np.linalg.slogdet(cov)
+    assert n == 300
+    assert got == pytest.approx(-0.5 * 300 * (4 * math.log(2 * math.pi) + logdet + 4), rel=1e-9)
