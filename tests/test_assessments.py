@@ -108,3 +108,51 @@ def test_mean_shift_adjust_matches_brute_force(spark):
         else:
             assert got[c]["ratio"] == pytest.approx(ratio)
             assert got[c]["adjusted"] == (0.1 <= ratio <= 10.0)
+
+
+def _features_by_sql(root):
+    from tests.oracle import duckdb_frame
+
+    return duckdb_frame(root, a.ASSESSMENT_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_quantile_classes_match_numpy(spark, request, which):
+    import numpy as np
+
+    root = request.getfixturevalue(which)
+    feats = _features_by_sql(root)
+    labels = feats["accuracy_group"]
+    cum = [float((labels <= g).sum()) / len(labels) for g in range(3)]
+    scores = feats["acc_accuracy_group"].dropna().to_numpy(dtype=float)
+    b = [float(np.percentile(scores, 100 * c)) for c in cum]
+    got = {(r.installation_id, r.game_session): r for r in a.quantile_classes(spark, root).collect()}
+    assert len(got) == len(feats)
+    for row in feats.itertuples():
+        r = got[(row.installation_id, row.game_session)]
+        score = row.acc_accuracy_group
+        expected = 0 if score <= b[0] else 1 if score <= b[1] else 2 if score <= b[2] else 3
+        assert r.score == pytest.approx(score)
+        assert r["class"] == expected
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_correlated_features_match_pandas(spark, request, which):
+    root = request.getfixturevalue(which)
+    corr = _features_by_sql(root)[a.HISTORY_FEATURES].astype(float).corr()
+    kept, expected = [], {}
+    for c in a.HISTORY_FEATURES:
+        rs = [float(corr.loc[c, k]) for k in kept if corr.loc[c, k] == corr.loc[c, k]]
+        r_max = max(rs) if rs else None
+        dropped = bool(r_max is not None and r_max > 0.995)
+        if not dropped:
+            kept.append(c)
+        expected[c] = (r_max, dropped)
+    got = {r.feature: r for r in a.correlated_features(spark, root).collect()}
+    assert set(got) == set(expected)
+    for c, (r_max, dropped) in expected.items():
+        if r_max is None:
+            assert got[c].r_max is None
+        else:
+            assert got[c].r_max == pytest.approx(r_max, abs=1e-9)
+        assert got[c].dropped is dropped
