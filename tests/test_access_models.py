@@ -36,3 +36,30 @@ def test_access_model_cv_reports_every_fold(spark, small):
     assert sorted(out) == [-1, 0, 1, 2, 3, 4]
     assert out[-1]["auc"] is None
     assert all(0 <= out[f]["auc"] <= 1 for f in range(5))
+
+
+def test_boosted_access_scores_every_held_out_row(spark, small):
+    import pandas as pd
+
+    got = m.boosted_access_of(spark.read.parquet(f"{small}/access_requests.parquet")).toPandas()
+    raw = pd.read_parquet(f"{small}/access_requests.parquet").drop_duplicates("id")
+    held = raw[raw["action"].notna() & (raw["id"] % 5 == 0)]
+    assert sorted(got["id"]) == sorted(held["id"])
+    assert got["probability"].between(0, 1).all()
+
+
+def test_pseudo_labels_cover_unlabelled_rows_and_keep_holdout_quality(spark, data_dir):
+    import os
+
+    import pandas as pd
+
+    root = os.path.join(data_dir, "sf0.1")
+    requests = spark.read.parquet(f"{root}/access_requests.parquet")
+    labels, report = m.pseudo_label_of(requests)
+    got = labels.toPandas()
+    raw = pd.read_parquet(f"{root}/access_requests.parquet").drop_duplicates("id")
+    assert sorted(got["id"]) == sorted(raw.loc[raw["action"].isna(), "id"])
+    assert set(got["pseudo_action"]) <= {0, 1}
+    assert report["refit_auc"] >= report["first_auc"] - 0.02
+    again, _ = m.pseudo_label_of(requests)
+    assert again.toPandas().sort_values("id").reset_index(drop=True).equals(got.sort_values("id").reset_index(drop=True))
