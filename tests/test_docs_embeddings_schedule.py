@@ -106,3 +106,23 @@ def test_single_gaussian_loglik_matches_numpy(spark):
     _, logdet = np.linalg.slogdet(cov)
     assert n == 300
     assert got == pytest.approx(-0.5 * 300 * (4 * math.log(2 * math.pi) + logdet + 4), rel=1e-9)
+
+
+def test_mixture_features_give_one_posterior_row_per_full_vector(spark, odd):
+    import pandas as pd
+
+    raw = pd.read_parquet(f"{odd}/embeddings.parquet")
+    lengths = raw["embedding"].dropna().map(len)
+    d = lengths.value_counts().sort_index().idxmax()
+
+    def full(v):
+        return v is not None and len(v) == d and not any(x is None or x != x for x in v)
+
+    want = set(raw.loc[raw["embedding"].map(full), "vec_id"])
+    got = e.mixture_features(spark, odd).toPandas()
+    assert set(got["vec_id"]) == want and len(got) == len(raw[raw["vec_id"].isin(want)])
+    assert got["k"].nunique() == 1 and 1 <= got["k"].iloc[0] <= e.MAX_COMPONENTS
+    for post in got["posteriors"]:
+        assert len(post) == got["k"].iloc[0]
+        assert all(0.0 <= p <= 1.0 for p in post)
+        assert abs(sum(post) - 1.0) <= 1e-6
