@@ -51,7 +51,7 @@ def vigenere(text: Column, key: str, decrypt: bool = False) -> Column:
     shifted = F.transform(
         letters,
         lambda x, k: F.struct(
-            x["pos"].alias("pos"), _shift_letter(x["ch"], key_arr.getItem(F.pmod(k, F.lit(len(shifts))))).alias("ch")
+            x["pos"].alias("pos"), _shift_letter(x["ch"], key_arr[F.pmod(k, F.lit(len(shifts)))]).alias("ch")
         ),
     )
     ordered = F.array_sort(F.concat(shifted, others))

@@ -54,7 +54,7 @@ def _class_index(labelled: DataFrame) -> list[int]:
 
 def _multiclass_log_loss(scored: DataFrame, classes: list[int]) -> float:
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    p = vector_to_array("probability").getItem(index[F.col("trip_type")])
+    p = vector_to_array("probability")[index[F.col("trip_type")]]
     clipped = F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS))
     return scored.agg(F.avg(-F.log(clipped))).first()[0]
 
@@ -110,7 +110,7 @@ def forest_trip_types_of(scans: DataFrame, out: str | None = None) -> tuple[Data
             f"{out}/importances"
         )
     pred = model.transform(labelled.filter(held)).select(
-        "visit_number", code.getItem(F.col("prediction").cast("int")).alias("trip_type")
+        "visit_number", code[F.col("prediction").cast("int")].alias("trip_type")
     )
     return pred, importances
 
