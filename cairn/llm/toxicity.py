@@ -51,10 +51,10 @@ class Weights:
 def fit(
     rows: list[tuple[np.ndarray, int]],
     *,
-    rate: float = 0.1,
+    rate: float = 2.0,
     smooth: float = 1.0,
-    l1: float = 2.0,
-    l2: float = 1.0,
+    l1: float = 4.0,
+    l2: float = 0.0,
     passes: int = 3,
 ) -> Weights:
     """FTRL-proximal over the rows in the given order; the bias has no penalty."""
