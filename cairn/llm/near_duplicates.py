@@ -33,13 +33,18 @@ SIMILAR_PERCENT = 75
 SYMBOLS, CHUNK = 64, 4
 MOST_DIFFERENCES = 2 * (SYMBOLS // CHUNK) - 1
 
+#: Bits of each symbol that are compared before any text is fetched.
+PLANES = 4
+#: 64-bit integers of the parity sketch.
+PARITIES = 8
+
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**32, (SYMBOLS, 1), dtype=np.uint32) | np.uint32(1)
 _SALTS = _random.integers(0, 2**32, (SYMBOLS, 1), dtype=np.uint32)
 
 
 def signature(shingle_set: np.ndarray) -> bytes:
-    """The 64 symbols of a set that is not empty."""
+    """The 64 symbols of a set; all sets without shingles have the same."""
     short = (shingle_set >> np.uint64(32)).astype(np.uint32)
     least = np.full(SYMBOLS, 2**32 - 1, np.uint32)
     for at in range(0, len(short), 4096):
@@ -47,6 +52,32 @@ def signature(shingle_set: np.ndarray) -> bytes:
     return (mix(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
+def planes(signatures: list[bytes]) -> np.ndarray:
+    """Bit ``j`` of all 64 symbols as one 64-bit integer, for the first bits ``j``, one row per signature."""
+    symbols = np.frombuffer(b"".join(signatures), "<u2").reshape(-1, 1, SYMBOLS)
+    bits = (symbols >> np.arange(PLANES, dtype=np.uint16)[:, None]) & np.uint16(1)
+    return np.packbits(bits.astype(np.uint8), axis=2).view(np.int64).reshape(-1, PLANES)
+
+
+def parities(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of 512 places by hash, whether an odd number of shingles fall there."""
+    count = np.bincount((shingle_set & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES)
+    return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
+
+
+def near(a: str, b: str) -> str:
+    """SQL that is true for all rows ``a`` and ``b`` similar enough, by their sizes and sketches.
+
+    Parities differ in no more places than the sets have shingles of their own,
+    and compared bits differ in no more symbols than the signatures do.
+    """
+    sizes = f"100 * least({a}.n, {b}.n) >= {SIMILAR_PERCENT} * greatest({a}.n, {b}.n)"
+    own = " + ".join(f"bit_count({a}.sketch[{j}] ^ {b}.sketch[{j}])" for j in range(PARITIES))
+    few = f"{100 + SIMILAR_PERCENT} * ({own}) <= {100 - SIMILAR_PERCENT} * ({a}.n + {b}.n)"
+    differ = " | ".join(f"({a}.sketch[{j}] ^ {b}.sketch[{j}])" for j in range(PARITIES, PARITIES + PLANES))
+    return f"{sizes} and {few} and bit_count({differ}) <= {MOST_DIFFERENCES}"
+
+
 def describe(docs: DataFrame) -> DataFrame:
     """Per document: the number of its shingles, a 128-bit name of the set and the signature."""
 
@@ -58,11 +89,13 @@ def describe(docs: DataFrame) -> DataFrame:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array(n, np.uint64).view(np.int64)) for n in names),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array(signatures := [signature(s) for s in sets], pa.binary()),
+                pa.array([np.append(parities(s), p) for s, p in zip(sets, planes(signatures))], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "name_a", "name_b", "signature"])
+            yield pa.RecordBatch.from_arrays(columns, names=names_out)
 
-    schema = "doc_id long, n_shingles long, name_a long, name_b long, signature binary"
+    names_out = ["doc_id", "n_shingles", "name_a", "name_b", "signature", "sketch"]
+    schema = "doc_id long, n_shingles long, name_a long, name_b long, signature binary, sketch array<bigint>"
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(rows, schema)
 
 
@@ -89,21 +122,14 @@ def index_keys(sets: DataFrame) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(rows, "key long, id long")
 
 
-def _near(a: pa.Array, b: pa.Array) -> pa.Array:
-    one, two = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, SYMBOLS) for x in (a, b))
-    return pa.array((one != two).sum(axis=1) <= MOST_DIFFERENCES)
-
-
 def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough.
 
-    Set sizes and signatures rule most others out before any text is fetched.
+    Set sizes and sketches rule most others out before any text is fetched.
     """
-    for end in "ab":
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("signature").alias(f"s_{end}")), end)
-    sizes = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
-    near = F.arrow_udf(_near, "boolean")("s_a", "s_b")
-    likely = materialize(pairs.filter(sizes).filter(near).select("a", "b"))
+    a, b = (sets.select("id", "n", "sketch").alias(end) for end in "ab")
+    likely = pairs.alias("p").join(a, F.expr("p.a = a.id")).join(b, F.expr(f"p.b = b.id and {near('a', 'b')}"))
+    likely = materialize(likely.select("p.a", "p.b"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(needed, "doc_id", "left_semi"))
 
@@ -133,9 +159,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     described = materialize(describe(docs))
     filled = described.filter("n_shingles > 0 and doc_id is not null")
-    folded = filled.groupBy("name_a", "name_b").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s"))
+    folded = filled.groupBy("name_a", "name_b").agg(F.min(F.struct("doc_id", "n_shingles", "signature", "sketch")).alias("s"))
     sets = materialize(
-        folded.select("name_a", "name_b", F.expr("s.doc_id as id"), F.expr("s.n_shingles as n"), "s.signature")
+        folded.select("name_a", "name_b", F.expr("s.doc_id as id"), F.expr("s.n_shingles as n"), "s.signature", "s.sketch")
     )
 
     keys = index_keys(sets)
@@ -149,13 +175,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     label = F.coalesce("component", "id").alias("label")
     labelled = shared.join(groups, shared.id == groups.node, "left").select("key", "id", "head", label)
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    members = labelled.join(mixed.select("key"), "key").join(sets.select("id", "n"), "id")
-    members = materialize(members.select("key", "id", "label", "n"))
+    members = labelled.join(mixed.select("key"), "key").join(sets.select("id", "n", "sketch"), "id")
+    members = materialize(members.select("key", "id", "label", "n", "sketch"))
     a, b = members.alias("a"), members.alias("b")
-    rest = a.join(
-        b,
-        F.expr(f"a.key = b.key and a.id < b.id and a.label != b.label and 100 * least(a.n, b.n) >= {SIMILAR_PERCENT} * greatest(a.n, b.n)"),
-    )
+    rest = a.join(b, F.expr(f"a.key = b.key and a.id < b.id and a.label != b.label and {near('a', 'b')}"))
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = confirm(rest, sets, docs)
     if not more.isEmpty():
@@ -164,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     named = sets.join(groups, sets.id == groups.node, "left").select("name_a", "name_b", F.coalesce("component", "id").alias("group"))
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
     return (
-        described.drop("signature")
+        described.drop("signature", "sketch")
         .join(named, ["name_a", "name_b"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
