@@ -43,6 +43,7 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
         self.model = self.tokenizer.model
         self.letters = _Letters()
+        self.sizes: np.ndarray | None = None
         folds = "Lowercase" in str(self.tokenizer.normalizer) and "ByteLevel" in str(self.tokenizer.pre_tokenizer)
         self.by_word = folds and bool(getattr(self.model, "end_of_word_suffix", None))
 
@@ -89,6 +90,29 @@ class Encoder:
                 ids = [self.known[w] for w in words]
         return np.frombuffer(b"".join(ids), "<u4")
 
+    def spans(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the whole text, and each token's first character and the one after its last.
+
+        A token of a byte-level vocabulary has as many bytes as its name has
+        characters. Where folding changed a text's length these do not add up,
+        and the tokenizer's own offsets are taken.
+        """
+        if self.by_word:
+            if self.sizes is None:
+                suffix = self.model.end_of_word_suffix
+                names = sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])
+                self.sizes = np.array([len(name.removesuffix(suffix)) for name, _ in names])
+            ids, raw = self.encode(data), np.frombuffer(data, np.uint8)
+            letters = np.flatnonzero((raw != 32) & ((raw < 9) | (raw > 13)))
+            sizes = self.sizes[ids]
+            ends = np.cumsum(sizes)
+            if not len(ids) or ends[-1] == len(letters):
+                before = np.cumsum((raw & 0xC0) != 0x80)
+                return ids, before[letters[ends - sizes]] - 1, before[letters[ends - 1]]
+        found = self.tokenizer.encode(data.decode("utf-8", "replace"), add_special_tokens=False)
+        offsets = np.array(found.offsets, np.int64).reshape(-1, 2)
+        return np.asarray(found.ids, "<u4"), offsets[:, 0], offsets[:, 1]
+
 
 _encoders: dict[str, Encoder] = {}
 
