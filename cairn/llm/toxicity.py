@@ -20,7 +20,7 @@ from cairn.sources.tables import load, table_path
 
 PLACES = 1 << 20
 #: At most this many labelled documents train the model.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 TOXIC_FROM = 0.5
 #: Punctuation parts words, so that a word scores alike before a comma.
 _LETTERS = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
