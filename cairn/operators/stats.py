@@ -61,22 +61,26 @@ def quadratic_kappa(actual: Column, predicted: Column) -> list[Column]:
 
     With E the outer product of the marginals scaled to N, the weighted sums
     reduce to moments: sum (i-j)^2 E_ij = sum a^2 + sum p^2 - 2 sum a sum p / N.
+    Null when there are no rows or every label and prediction is the same class.
     """
     a = actual.cast("double")
     p = predicted.cast("double")
     n = F.count(F.lit(1))
     observed = F.sum((a - p) * (a - p))
-    expected = F.sum(a * a) + F.sum(p * p) - 2 * F.sum(a) * F.sum(p) / n
-    return [n.alias("rows"), (F.lit(1.0) - observed / expected).alias("kappa")]
+    expected = F.sum(a * a) + F.sum(p * p) - 2 * F.sum(a) * F.sum(p) / F.nullif(n, F.lit(0))
+    return [n.alias("rows"), (F.lit(1.0) - F.try_divide(observed, expected)).alias("kappa")]
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float | None]:
-    """Pearson r of every column pair, from one aggregate pass."""
+    """Pearson r of every column pair, from one aggregate pass; null where a column is constant."""
     exprs = []
     names = []
     for i, a in enumerate(columns):
         for b in columns[i + 1 :]:
-            exprs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")))
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            both = x.isNotNull() & y.isNotNull()
+            spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+            exprs.append(F.try_divide(F.covar_pop(x, y), spread))
             names.append((a, b))
     row = df.agg(*exprs).first()
     out: dict[tuple[str, str], float | None] = {}

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.stats import collect_bounded, exact_percentiles, pairwise_correlations, quadratic_kappa
-from cairn.operators.windows import running_totals
-from cairn.session import materialize, output_path
+from cairn.operators.windows import row_positions, running_totals
+from cairn.session import materialize, write_table
 from cairn.sources import load
 
 # The one assessment whose attempts are logged under code 4110; all others use 4100.
@@ -77,9 +77,11 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame, with_codes: bool = False) -> DataFrame:
     """One row per session: kind, times, event and attempt counts, accuracy."""
-    ev = unique_events(events)
-    attempt = is_attempt(F.col("title"), F.col("type"), F.col("event_code"))
-    flag = F.when(attempt, correct_flag(F.col("event_data")))
+    # the payload is read before copies are removed, so its text never crosses the shuffle
+    attempted = is_attempt(F.col("title"), F.col("type"), F.col("event_code"))
+    flagged = events.withColumn("__flag", F.when(attempted, correct_flag(F.col("event_data")))).drop("event_data")
+    ev = unique_events(flagged)
+    attempt, flag = attempted, F.col("__flag")
     aggs = [
         F.max("title").alias("title"),
         F.max("type").alias("type"),
@@ -101,10 +103,10 @@ def session_summary(events: DataFrame, with_codes: bool = False) -> DataFrame:
 
 
 def attempt_flags_of(events: DataFrame) -> DataFrame:
-    ev = unique_events(events)
-    return ev.filter(is_attempt(F.col("title"), F.col("type"), F.col("event_code"))).select(
+    attempts = events.filter(is_attempt(F.col("title"), F.col("type"), F.col("event_code"))).select(
         "game_session", "event_count", "installation_id", "event_code", correct_flag(F.col("event_data")).alias("correct")
     )
+    return unique_events(attempts)
 
 
 def session_outcomes_of(events: DataFrame) -> DataFrame:
@@ -266,16 +268,14 @@ def title_event_vocabulary_of(events: DataFrame) -> DataFrame:
 def recommend_unplayed_of(events: DataFrame, k: int = 8) -> DataFrame:
     played = events.select("installation_id", "title").distinct()
     popularity = played.groupBy("title").agg(F.count(F.lit(1)).alias("installs"))
-    ranked = [
-        r["title"]
-        for r in collect_bounded(popularity.orderBy(F.col("installs").desc(), F.col("title")), 10000, "titles")
-    ]
-    catalogue = F.array(*[F.lit(t) for t in ranked])
-    per_player = played.groupBy("installation_id").agg(F.collect_set("title").alias("played"))
-    picks = F.slice(F.filter(catalogue, lambda t: ~F.array_contains(F.col("played"), t)), 1, k)
-    return per_player.select("installation_id", F.posexplode(picks).alias("pos", "title")).select(
-        "installation_id", (F.col("pos") + 1).cast("int").alias("rank"), "title"
-    )
+    ranked = row_positions(popularity, [], [F.col("installs").desc(), F.col("title")], "place").select("title", "place")
+    # Who has played n titles finds k others among the k + n most popular.
+    per_player = played.groupBy("installation_id").agg(F.count(F.lit(1)).alias("n"))
+    places = per_player.select("installation_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") + k - 1)).alias("place"))
+    open_titles = places.join(ranked, "place").join(played, ["installation_id", "title"], "left_anti")
+    best = Window.partitionBy("installation_id").orderBy("place")
+    picks = open_titles.withColumn("rank", F.row_number().over(best).cast("int"))
+    return picks.filter(F.col("rank") <= k).select("installation_id", "rank", "title")
 
 
 def quantile_classes_of(features: DataFrame) -> DataFrame:
@@ -389,9 +389,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def assessment_features(spark: SparkSession, root: str) -> DataFrame:
     """Raw events to one history-feature row per graded assessment; written as a table."""
-    path = output_path(spark, "assessment_features", root, "features")
-    assessment_features_of(_events(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(assessment_features_of(_events(spark, root)), "assessment_features")
 
 
 def session_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,8 @@ from cairn.sources import load
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 TRIP_NUMERIC = ["lines", "net_items", "bought", "returned", "has_return", "departments", "upcs", "mode_fineline"]
 EPS = 1e-15
+#: Every trip type; each has its probability column, also where the training rows lack it.
+TRIP_TYPES = [*range(3, 10), 12, 14, 15, *range(18, 45), 999]
 
 
 def trip_table(scans: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -49,7 +51,7 @@ def trip_table(scans: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _class_index(labelled: DataFrame) -> list[int]:
-    return [r[0] for r in collect_bounded(labelled.select("trip_type").distinct().orderBy(1), 1000, "trip types")]
+    return [r[0] for r in labelled.select("trip_type").distinct().orderBy(1).collect()]
 
 
 def _multiclass_log_loss(scored: DataFrame, classes: list[int]) -> float:
@@ -62,7 +64,7 @@ def _multiclass_log_loss(scored: DataFrame, classes: list[int]) -> float:
 def trip_type_model_of(scans: DataFrame, out: str | None = None) -> tuple[DataFrame, dict]:
     table, features = trip_table(scans)
     data = materialize(assemble(table, features))
-    labelled = data.filter(F.col("trip_type").isNotNull())
+    labelled = data.filter(F.col("trip_type").isin(TRIP_TYPES))
     classes = _class_index(labelled)
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     labelled = labelled.withColumn("label", index[F.col("trip_type")])
@@ -81,7 +83,8 @@ def trip_type_model_of(scans: DataFrame, out: str | None = None) -> tuple[DataFr
     model = lr.fit(labelled)
     probs = vector_to_array("probability")
     scored = model.transform(data.filter(F.col("trip_type").isNull())).select(
-        "visit_number", *[probs.getItem(i).alias(f"TripType_{c}") for i, c in enumerate(classes)]
+        "visit_number",
+        *[(probs[classes.index(c)] if c in classes else F.lit(0.0)).alias(f"TripType_{c}") for c in TRIP_TYPES],
     )
     if out:
         save_model(model, f"{out}/model")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.windows import top_k_per_group, total_of
+from cairn.session import write_table
 from cairn.sources import load
 
 # ---------------------------------------------------------------- operators
@@ -221,8 +222,8 @@ def weekday_report_of(scans: DataFrame) -> DataFrame:
 
 
 def trip_features(spark: SparkSession, root: str) -> DataFrame:
-    """One feature row per trip: items bought, returned and net, variety, commonest fineline."""
-    return trip_features_of(load(spark, root, "basket_scans"))
+    """One feature row per trip: items bought, returned and net, variety, commonest fineline; written as a table."""
+    return write_table(trip_features_of(load(spark, root, "basket_scans")), "trip_features")
 
 
 def department_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -285,6 +285,7 @@ def coordinate_pca(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ reference SQL
 
 _DIST_SQL = """CASE WHEN pickup_latitude = dropoff_latitude AND pickup_longitude = dropoff_longitude THEN 0.0
+  WHEN pickup_latitude + dropoff_latitude + pickup_longitude + dropoff_longitude IS NULL THEN NULL
   ELSE 6371.01 * acos(least(greatest(
     sin(radians(pickup_latitude)) * sin(radians(dropoff_latitude))
     + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))

@@ -89,9 +89,10 @@ def fare_model_of(trips: DataFrame, out: str | None = None) -> tuple[DataFrame,
 def grid_search_of(trips: DataFrame, parallelism: int = 2) -> DataFrame:
     """Mean validation RMSE of a random forest per (depth, trees) grid point."""
     clean = with_fare_features(clean_trips(trips))
-    fold = F.pmod(key_digit(), F.lit(5))
+    # keys without a final digit are dealt by a hash, so that every clean trip takes part
+    fold = F.pmod(F.coalesce(key_digit().cast("long"), F.xxhash64("key")), F.lit(5)).cast("int")
     data = materialize(
-        assemble(clean.select("fare_amount", *FEATURES, fold.alias("fold")).filter(F.col("fold").isNotNull()), FEATURES)
+        assemble(clean.select("fare_amount", *FEATURES, fold.alias("fold")), FEATURES)
     )
     forest = RandomForestRegressor(featuresCol="features", labelCol="fare_amount", seed=5)
     grid = ParamGridBuilder().addGrid(forest.maxDepth, GRID_DEPTHS).addGrid(forest.numTrees, GRID_TREES).build()

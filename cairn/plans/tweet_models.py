@@ -45,10 +45,21 @@ def word_key(token: F.Column) -> F.Column:
 def span_weights_of(train: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Log-odds per (sentiment, word) of a word being inside the labelled span."""
     posts = labelled(train).filter(F.col("sentiment") != "neutral")
-    span_words = F.array_distinct(F.transform(tx.lower_tokens(F.col("selected_text")), word_key))
-    words = posts.select(
-        "sentiment", span_words.alias("inside"), F.explode(tx.lower_tokens(F.col("text"))).alias("token")
-    ).select("sentiment", word_key(F.col("token")).alias("word"), F.array_contains("inside", word_key(F.col("token"))).alias("in_span"))
+    start = F.instr(F.col("text"), F.col("selected_text"))
+    before = F.substring(F.col("text"), F.lit(1), start - 1)
+    # the word that the span begins in is inside, also where the span begins in its middle
+    cut = (before.rlike(r"\S$") & F.col("selected_text").rlike(r"^\S")).cast("int")
+    first = F.size(tx.lower_tokens(before)) - cut
+    words = (
+        posts.filter(start > 0)
+        .select("sentiment", "selected_text", first.alias("first"), F.posexplode(tx.lower_tokens(F.col("text"))).alias("at", "token"))
+        .withColumn("end", F.col("first") + F.size(tx.lower_tokens(F.col("selected_text"))))
+        .select(
+            "sentiment",
+            word_key(F.col("token")).alias("word"),
+            ((F.col("at") >= F.col("first")) & (F.col("at") < F.col("end"))).alias("in_span"),
+        )
+    )
     counts = words.groupBy("sentiment", "word").agg(
         F.sum(F.col("in_span").cast("long")).alias("inside"), F.sum((~F.col("in_span")).cast("long")).alias("outside")
     )

@@ -10,6 +10,7 @@ storage, is used as the root.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,13 @@ def output_path(spark: SparkSession, job: str, source: str, leaf: str) -> str:
     return f"{output_root(spark)}/{job}/{tag}/{leaf}"
 
 
+def write_table(df: DataFrame, job: str) -> DataFrame:
+    """Write a job's result as a new Parquet table under the output folder and read it back."""
+    path = f"{output_root(df.sparkSession)}/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint on shared storage.
 
