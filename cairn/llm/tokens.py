@@ -15,8 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words kept per Python worker, about 80 MB; then the memory starts afresh.
-KNOWN_WORDS = 400_000
+#: Words kept per Python worker, about 160 MB; then the memory starts afresh.
+KNOWN_WORDS = 800_000
 _MARKS = frozenset(b".,;:!?")
 
 
@@ -52,12 +52,12 @@ class Encoder:
         return self.tokenizer.get_vocab_size()
 
     def _ask(self, words: list[bytes]) -> None:
-        """Small Latin letters alone need no normalising or splitting, which take most of the time."""
+        """Latin letters alone need no normalising or splitting, which take most of the time."""
         rest = []
         for word in words:
             text = word.decode("utf-8", "replace")
-            if text.isalpha() and text.islower() and max(text) < "\u0250":
-                ids = [t.id for t in self.model.tokenize(text if text.isascii() else text.translate(self.letters))]
+            if text.isalpha() and max(low := text.lower()) < "\u0250":
+                ids = [t.id for t in self.model.tokenize(low if low.isascii() else low.translate(self.letters))]
                 self.known[word] = array("I", ids).tobytes()
             else:
                 rest.append((word, text))
