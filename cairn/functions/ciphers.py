@@ -7,6 +7,8 @@ per-row Python runs.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,40 @@ def vigenere(text: Column, key: str, decrypt: bool = False) -> Column:
     return F.when(F.size(chars) > 0, out).otherwise(text)
 
 
+PRINTABLE = "".join(map(chr, range(32, 127)))
+#: Small and capital letters in turn, the alphabet of :func:`paired_shift`.
+PAIRED_LETTERS = "".join(c + c.upper() for c in LOWER)
+
+
+def exchange(text: Column, turn: int, decrypt: bool = False) -> Column:
+    """Replace each printable ASCII character by the one ``turn`` places on; others stay."""
+    turned = PRINTABLE[turn:] + PRINTABLE[:turn]
+    return F.translate(text, turned, PRINTABLE) if decrypt else F.translate(text, PRINTABLE, turned)
+
+
+def paired_shift(text: Column, key: str, decrypt: bool = False) -> Column:
+    """Shift letters along aAbB..zZ by the key's letters (a = 0); the key advances on letters only."""
+    places = np.full(128, -1)
+    places[[ord(c) for c in PAIRED_LETTERS]] = np.arange(len(PAIRED_LETTERS))
+    letters = np.array([ord(c) for c in PAIRED_LETTERS], "<u4")
+    steps = places[[ord(c) for c in key]] * (-1 if decrypt else 1)
+
+    @F.arrow_udf("string")
+    def shift(texts: pa.Array) -> pa.Array:
+        out = []
+        for t in texts.to_pylist():
+            if t:
+                codes = np.frombuffer(t.encode("utf-32-le"), "<u4").copy()
+                place = np.where(codes < 128, places[np.minimum(codes, 127)], -1)
+                at = np.flatnonzero(place >= 0)
+                codes[at] = letters[(place[at] + np.resize(steps, len(at))) % len(letters)]
+                t = codes.tobytes().decode("utf-32-le")
+            out.append(t)
+        return pa.array(out, pa.string())
+
+    return shift(text)
+
+
 def _rail(i: Column, rails: int) -> Column:
     if rails <= 1:
         return F.lit(0)

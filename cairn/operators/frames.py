@@ -19,10 +19,28 @@ def drop_columns(df: DataFrame, names: Sequence[str] = (), contains: Sequence[st
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in gone])
 
 
-def align_schemas(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both frames cut to their shared columns, in the left frame's order."""
+def align_schemas(left: DataFrame, right: DataFrame, label: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both frames cut to their shared columns, in the left frame's order.
+
+    The left frame also keeps ``label``, which the right one need not have.
+    """
     shared = [c for c in left.columns if c in set(right.columns)]
-    return left.select(*shared), right.select(*shared)
+    return left.select(*[c for c in left.columns if c in shared or c == label]), right.select(*shared)
+
+
+def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
+    """All rows of both frames, columns matched by name and null where a frame lacks them.
+
+    ``split`` says which frame a row is from. Equal rows stay separate rows.
+    """
+    marked = [df.select(F.lit(split).alias("split"), "*") for split, df in (("train", train), ("test", test))]
+    return marked[0].unionByName(marked[1], allowMissingColumns=True)
+
+
+def part_splits(stacked: DataFrame, train: Sequence[str], test: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Undo :func:`stack_splits`: each frame's rows with its own columns."""
+    rows = [stacked.filter(F.col("split") == split) for split in ("train", "test")]
+    return rows[0].select(*train), rows[1].select(*test)
 
 
 def missing_keys(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

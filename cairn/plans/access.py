@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import frames
 from cairn.operators.encoders import (
     cross_values,
     expanding_means,
@@ -359,8 +360,17 @@ def cooccurrence_svd(spark: SparkSession, root: str) -> DataFrame:
     return cooccurrence_svd_of(_requests(spark, root))
 
 
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Requests without the title, which repeats the role code, and without the roll-ups."""
+    return frames.drop_columns(_requests(spark, root), names=["role_title", "role_name"], contains=["rollup"])
+
+
 # ------------------------------------------------------------ reference SQL
 
+DROP_COLUMNS_SQL = """
+SELECT id, action, resource, mgr_id, role_deptname, role_family_desc, role_family, role_code FROM access_requests
+"""
+
 _LONG_SQL = "SELECT id, action, column_name AS \"column\", value FROM (UNPIVOT access_requests ON " + ", ".join(CATS) + " INTO NAME column_name VALUE value)"
 _LONG_ALL_SQL = " UNION ALL ".join(
     f"SELECT id, action, '{c}' AS \"column\", {c} AS value FROM access_requests" for c in CATS

@@ -34,7 +34,7 @@ def stack(requests: DataFrame) -> DataFrame:
     return requests.withColumn("fold", id_fold())
 
 
-def _categories_long(stacked: DataFrame) -> DataFrame:
+def categories_long(stacked: DataFrame) -> DataFrame:
     singles = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in MODEL_COLUMNS]
     pairs = [
         F.struct(
@@ -62,7 +62,7 @@ def fold_features(stacked: DataFrame, models: list[int], k: float = 3.0, f: floa
     all_s = float(sum(v[0] for v in totals.values()))
     all_n = int(sum(v[1] for v in totals.values()))
 
-    long = _categories_long(stacked)
+    long = categories_long(stacked)
     stats = fold_stats(long, LABEL, "fold", FOLDS)
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
     joined = long.join(stats, ["column", "value"], "left").join(counts, ["column", "value"], "left")

@@ -1,10 +1,8 @@
 """Shopping-basket jobs: scanned lines to trip features, department views,
 trip-type statistics and a weekday baseline.
 
-Lines of one trip are few (a trip is one checkout), so trips are a safe unit
-of partitioning: jobs that need several per-trip aggregates repartition the
-lines by ``visit_number`` once and let every aggregate and join reuse that
-distribution instead of shuffling per aggregate.
+Statistics per trip are aggregated before the shuffle, so repeated lines and
+long trips cost little.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.windows import top_k_per_group, total_of
-from cairn.session import write_table
+from cairn.session import materialize, write_table
 from cairn.sources import load
 
 # ---------------------------------------------------------------- operators
@@ -218,6 +216,25 @@ def weekday_report_of(scans: DataFrame) -> DataFrame:
     )
 
 
+def bought_together_of(scans: DataFrame, k: int = 5) -> DataFrame:
+    """For each product the ``k`` others that share most trips with it, best first.
+
+    Every pair of products of a trip is counted once, before the shuffle, and
+    then read in both directions.
+    """
+    bought = scans.filter(F.col("upc").isNotNull() & (F.col("scan_count") > 0)).select("visit_number", "upc").distinct()
+    bought = materialize(bought)
+    others = bought.select("visit_number", F.col("upc").alias("other_upc"))
+    pairs = bought.join(others, "visit_number").filter("upc < other_upc").groupBy("upc", "other_upc").agg(F.count(F.lit(1)).alias("trips_both"))
+    pairs = materialize(pairs)
+    mirrored = pairs.select(F.col("other_upc").alias("upc"), F.col("upc").alias("other_upc"), "trips_both")
+    best = top_k_per_group(pairs.unionByName(mirrored), ["upc"], [F.col("trips_both").desc(), F.col("other_upc")], k)
+    trips = bought.groupBy("upc").agg(F.count(F.lit(1)).alias("trips"))
+    return best.join(trips, "upc").select(
+        "upc", F.col("rank").cast("int").alias("rank"), "other_upc", "trips_both", (F.col("trips_both") / F.col("trips")).alias("share")
+    )
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -281,8 +298,23 @@ def weekday_report(spark: SparkSession, root: str) -> DataFrame:
     return weekday_report_of(load(spark, root, "basket_scans"))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products most often bought in the same trips as each product."""
+    return bought_together_of(load(spark, root, "basket_scans"))
+
+
 # ---------------------------------------------------------- reference SQL
 
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT visit_number, upc FROM basket_scans WHERE upc IS NOT NULL AND scan_count > 0),
+t AS (SELECT upc, count(*) AS trips FROM b GROUP BY 1),
+p AS (SELECT b.upc, o.upc AS other_upc, count(*) AS trips_both
+      FROM b JOIN b AS o ON b.visit_number = o.visit_number AND b.upc <> o.upc GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY upc ORDER BY trips_both DESC, other_upc) AS rank FROM p)
+SELECT upc, rank::INTEGER AS rank, other_upc, trips_both, trips_both / trips AS share
+FROM r JOIN t USING (upc) WHERE rank <= 5
+"""
+
 LABELLED_TRIPS_SQL = """
   SELECT visit_number, max(trip_type) AS trip_type, max(weekday) AS weekday
   FROM basket_scans WHERE trip_type IS NOT NULL GROUP BY visit_number

@@ -160,6 +160,17 @@ def token_ids_of(tweets: DataFrame, max_len: int = MAX_TOKENS) -> DataFrame:
     )
 
 
+def top_bigrams_of(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` commonest pairs of neighbouring words of two or more word characters."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}_]{2,})"), F.lit(1))
+    posts = tweets.filter(F.col("text").isNotNull()).select(words.alias("w"))
+    # the last word has no follower, which makes its pair null
+    pairs = F.zip_with("w", F.slice("w", 2, F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))
+    counts = posts.select(F.explode(pairs).alias("bigram")).filter("bigram is not null").groupBy("bigram").agg(F.count(F.lit(1)).alias("count"))
+    ranked = top_k_per_group(counts, [], [F.col("count").desc(), F.col("bigram")], k)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "bigram", "count")
+
+
 # ---------------------------------------------------------------------- jobs
 
 
@@ -217,8 +228,21 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     return token_ids_of(_tweets(spark, root))
 
 
+def top_bigrams(spark: SparkSession, root: str) -> DataFrame:
+    """The ten commonest pairs of neighbouring words in all posts."""
+    return top_bigrams_of(_tweets(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL
 
+TOP_BIGRAMS_SQL = """
+WITH p AS (SELECT regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}') AS w FROM tweets WHERE text IS NOT NULL),
+b AS (SELECT unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS bigram FROM p),
+c AS (SELECT bigram, count(*) AS count FROM b GROUP BY 1),
+r AS (SELECT row_number() OVER (ORDER BY count DESC, bigram) AS rank, bigram, count FROM c)
+SELECT rank::INTEGER AS rank, bigram, count FROM r WHERE rank <= 10
+"""
+
 _TOKENS = "list_filter(string_split_regex(lower({c}), '\\s+'), lambda t: t <> '')"
 
 VALUE_SHARES_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.operators.windows import row_positions
 from cairn.session import materialize
 from cairn.sources.tables import SCHEMAS
 
@@ -106,6 +107,24 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return spark.read.parquet(quarantine_path)
 
 
+def read_numbered_csv(spark: SparkSession, input_path: str, schema: T.StructType | str) -> DataFrame:
+    """Lines of CSV files without a header, with their number from 1 as ``line``.
+
+    Files count in the order of their names. Columns are named and typed by
+    ``schema``; a line that does not fit it is an error.
+    """
+    lines = spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(input_path)
+    columns = [F.col(c) for c in lines.columns]
+    placed = lines.select(
+        *columns,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    numbered = row_positions(materialize(placed), [], ["_file", "_block", "_row"], "line")
+    return numbered.select((F.col("line") + 1).alias("line"), *columns)
+
+
 def read_embedding_json(spark: SparkSession, input_path: str) -> DataFrame:
     """Multi-line JSON (a top-level array of records) with nested float arrays.
 
