@@ -1,60 +1,74 @@
 """Approval scores for newly delivered requests, from saved files alone.
 
-Training writes three things side by side: the encoding of every category, the
-values for categories never seen, and the model. Scoring reads them back and
-needs neither the training rows nor the delivery's other rows, so a request gets
-the same score alone and among others.
+Training writes three things side by side: the encoding of every code, the
+values for codes never seen, and the model. Scoring reads them back and needs
+neither the training rows nor the delivery's other rows, so a request gets the
+same score alone and among others.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cairn.operators.encoders import smoothing_weight, target_stats
+from cairn.operators.encoders import to_long
 from cairn.operators.models import assemble, class_probability, save_model, write_csv
-from cairn.plans.access import LABEL
-from cairn.plans.access_models import FEATURE_COLUMNS, categories_long, fold_features, stack
+from cairn.plans.access import LABEL, id_fold
 from cairn.session import materialize
 
-#: The categories behind the model's features; a "+" joins two columns.
-CATEGORIES = [c for c in FEATURE_COLUMNS if not c.endswith("__lf")]
+CODES = ["resource", "mgr_id", "role_code"]
+FEATURES = [f"{c}_{part}" for c in CODES for part in ("odds", "rows")]
+#: How many rows of the average approval each code starts with.
+SMOOTHING = 5.0
+
+
+def _encode(rows: DataFrame, encodings: DataFrame, unseen: Row, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the model's features: each code's log odds of approval and log number of rows."""
+    for code in CODES:
+        table = encodings.filter(F.col("column") == code).select(
+            F.col("value").alias(code), *by, F.col("odds").alias(f"{code}_odds"), F.col("rows").alias(f"{code}_rows")
+        )
+        rows = rows.join(table, [code, *by], "left")
+    return assemble(rows.na.fill({f: unseen[f.rsplit("_", 1)[1]] for f in FEATURES}), FEATURES)
 
 
-def save_approval_model(requests: DataFrame, path: str, k: float = 3.0, f: float = 1.5) -> None:
-    """Fit on labelled requests; write encodings, defaults and model under ``path``.
+def save_approval_model(requests: DataFrame, path: str) -> None:
+    """Fit on labelled requests; write encodings, values for unseen codes and the model under ``path``.
 
-    Training rows are encoded out of fold, so that no row sees its own label.
-    Rows of fold 0 add nothing to the encodings of the others while fitting.
+    Training rows are encoded from the other folds, so that none sees its own label.
     """
-    train = materialize(assemble(fold_features(stack(requests), [0]), FEATURE_COLUMNS))
-    model = LogisticRegression(maxIter=100, regParam=0.01).fit(train.withColumn("label", F.col(LABEL).cast("double")))
-    prior = requests.agg(F.avg(LABEL)).first()[0]
-    weight = smoothing_weight(F.col("n").cast("double"), k, f)
-    encoded = weight * F.col("s") / F.col("n") + (1 - weight) * F.lit(prior)
-    stats = target_stats(categories_long(stack(requests)), LABEL).filter(F.col("column").isin(CATEGORIES))
-    stats.select("column", "value", encoded.alias("approval"), F.log1p("n").alias("frequency")).write.mode("overwrite").parquet(f"{path}/encodings")
-    requests.sparkSession.createDataFrame([(float(prior), 0.0)], "approval double, frequency double").write.mode("overwrite").parquet(f"{path}/unseen")
-    save_model(model, f"{path}/model")
+    share = requests.agg(F.avg(LABEL)).first()[0]
+    prior = min(max(share, 0.001), 0.999)
+
+    def odds(approved: F.Column, denied: F.Column) -> F.Column:
+        return F.log(approved + SMOOTHING * prior) - F.log(denied + SMOOTHING * (1 - prior))
+
+    rows = requests.select("id", LABEL, id_fold().alias("fold"), *CODES)
+    long = to_long(rows, CODES, ["fold", LABEL])
+    counts = [F.sum(LABEL).alias("s"), F.count(F.lit(1)).alias("n")]
+    by_fold = materialize(long.groupBy("column", "value", "fold").agg(*counts))
+    total = materialize(by_fold.groupBy("column", "value").agg(F.sum("s").alias("all_s"), F.sum("n").alias("all_n")))
+    size = F.log1p("all_n").alias("rows")
+    others = odds(F.col("all_s") - F.col("s"), F.col("all_n") - F.col("n") - F.col("all_s") + F.col("s"))
+    fitting = by_fold.join(total, ["column", "value"]).select("column", "value", "fold", others.alias("odds"), size)
+
+    saved = total.select("column", "value", odds(F.col("all_s"), F.col("all_n") - F.col("all_s")).alias("odds"), size)
+    saved.write.mode("overwrite").parquet(f"{path}/encodings")
+    unseen = requests.sparkSession.createDataFrame([(log(prior / (1 - prior)), 0.0)], "odds double, rows double")
+    unseen.write.mode("overwrite").parquet(f"{path}/unseen")
+    train = materialize(_encode(rows, fitting, unseen.first(), ("fold",)).select("features", F.col(LABEL).cast("double").alias("label")))
+    save_model(LogisticRegression(maxIter=100, regParam=0.01).fit(train), f"{path}/model")
 
 
 def score_delivery(delivery: DataFrame, path: str) -> DataFrame:
     """id and approval probability per delivered request; columns are found by name, others ignored."""
     spark = delivery.sparkSession
-    encodings, unseen = spark.read.parquet(f"{path}/encodings"), spark.read.parquet(f"{path}/unseen").first()
-    codes = [F.concat_ws("_", *[F.col(c).cast("string") for c in name.split("+")]).alias(f"code_{i}") for i, name in enumerate(CATEGORIES)]
-    rows, features = delivery.select("id", *codes), {}
-    for i, name in enumerate(CATEGORIES):
-        table = encodings.filter(F.col("column") == name).select(
-            F.col("value").alias(f"code_{i}"), F.col("approval").alias(f"approval_{i}"), F.col("frequency").alias(f"frequency_{i}")
-        )
-        rows = rows.join(table, f"code_{i}", "left")
-        features[name] = F.coalesce(f"approval_{i}", F.lit(unseen["approval"]))
-        features[f"{name}__lf"] = F.coalesce(f"frequency_{i}", F.lit(unseen["frequency"]))
-    rows = rows.select("id", *[features[c].alias(c) for c in FEATURE_COLUMNS])
-    scored = LogisticRegressionModel.load(f"{path}/model").transform(assemble(rows, FEATURE_COLUMNS))
-    return scored.select("id", class_probability(1).alias("probability"))
+    unseen = spark.read.parquet(f"{path}/unseen").first()
+    encoded = _encode(delivery.select("id", *CODES), spark.read.parquet(f"{path}/encodings"), unseen)
+    return LogisticRegressionModel.load(f"{path}/model").transform(encoded).select("id", class_probability(1).alias("probability"))
 
 
 def saved_model_scoring_of(requests: DataFrame, delivery: DataFrame, out: str) -> DataFrame:
