@@ -6,6 +6,7 @@ from cairn.functions import ciphers
 from cairn.plans import documents as d
 from cairn.plans import embeddings as e
 from cairn.plans import schedule as s
+from cairn.sources import load
 from tests.oracle import check_against_sql, duckdb_frame
 
 CASES = [
@@ -77,12 +78,35 @@ def test_knn_matches_brute_force(spark, small):
         assert got[q] == best
 
 
-def test_gaussian_nb_labels_every_complete_holdout_vector(spark, odd):
-    pred = e.gaussian_nb(spark, odd).toPandas()
-    truth = duckdb_frame(odd, "SELECT vec_id, label FROM embeddings WHERE embedding IS NOT NULL AND vec_id % 5 = 0")
-    assert sorted(pred["vec_id"]) == sorted(truth["vec_id"])
-    train_labels = set(duckdb_frame(odd, "SELECT DISTINCT label FROM embeddings WHERE vec_id % 5 <> 0")["label"])
-    assert set(pred["label"]) <= train_labels
+def nb_labels(rows):
+    """Gaussian naive Bayes by its formula, ties to the smaller label."""
+    rows = [(i, np.array(v, float), y) for i, v, y in rows if v is not None and len(v) == 64 and not any(x is None for x in v)]
+    train = [(v, y) for i, v, y in rows if i % 5 and y is not None]
+    least = 1e-9 * np.stack([v for v, _ in train]).var(axis=0).max()
+    scores = {}
+    for label in sorted({y for _, y in train}):
+        x = np.stack([v for v, y in train if y == label])
+        mean, var = x.mean(axis=0), x.var(axis=0) + least
+        scores[label] = np.log(len(x) / len(train)), mean, var
+    out = {}
+    for i, v, _ in rows:
+        if i % 5 == 0:
+            score = {y: p - 0.5 * (np.log(2 * np.pi * s) + (v - m) ** 2 / s).sum() for y, (p, m, s) in scores.items()}
+            out[i] = max(score, key=lambda y: (score[y], -y))
+    return out
+
+
+@pytest.mark.parametrize("which", ["odd", "small", "gaps"])
+def test_gaussian_nb_matches_its_formula(spark, request, which):
+    if which == "gaps":
+        # made-up vectors whose labels are not numbered without gaps
+        rng = np.random.default_rng(3)
+        rows = [(i, (rng.normal(size=64) + (i % 3)).tolist(), [4, 7, 20][i % 3]) for i in range(90)]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    else:
+        table = load(spark, request.getfixturevalue(which), "embeddings")
+    want = nb_labels([(r.vec_id, r.embedding, r.label) for r in table.collect()])
+    assert want and {r.vec_id: r.label for r in e.gaussian_nb_of(table).collect()} == want
 
 
 def test_html_to_words_drops_markup_and_stop_words(spark):
