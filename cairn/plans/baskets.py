@@ -225,8 +225,8 @@ def bought_together_of(scans: DataFrame, k: int = 5) -> DataFrame:
     bought = scans.filter(F.col("upc").isNotNull() & (F.col("scan_count") > 0)).select("visit_number", "upc").distinct()
     bought = materialize(bought)
     others = bought.select("visit_number", F.col("upc").alias("other_upc"))
-    pairs = bought.join(others, "visit_number").filter("upc < other_upc").groupBy("upc", "other_upc").agg(F.count(F.lit(1)).alias("trips_both"))
-    pairs = materialize(pairs)
+    pairs = bought.join(others, "visit_number").filter("upc < other_upc")
+    pairs = materialize(pairs.groupBy("upc", "other_upc").agg(F.count(F.lit(1)).alias("trips_both")))
     mirrored = pairs.select(F.col("other_upc").alias("upc"), F.col("upc").alias("other_upc"), "trips_both")
     best = top_k_per_group(pairs.unionByName(mirrored), ["upc"], [F.col("trips_both").desc(), F.col("other_upc")], k)
     trips = bought.groupBy("upc").agg(F.count(F.lit(1)).alias("trips"))
