@@ -3,9 +3,11 @@
 Each place in a page's markup, the chain of its containers, has an occurrence
 vector: how often it occurs in each page of the host. Places with equal vectors
 form an equivalence class. The classes found in at least half of a host's pages
-nest into its template, and the innermost place that occurs once a page and holds
-most of the running text is the slot of the article. The vectors are compared by
-a sum of hashes, so a host's pages are never gathered.
+nest into its template. The innermost place that occurs once a page and holds
+most of the running text lies in the article, which reaches up to the enclosing
+main or article element, or as far as text that differs between pages stands
+beside it. The vectors are compared by a sum of hashes, so a host's pages are
+never gathered.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from cairn.llm.url_filter import host
 from cairn.session import materialize
 from cairn.sources.tables import load
 
-#: The article slot is the innermost one with this share of a host's running text, in percent.
+#: The search for the article starts at the innermost place with this share of a host's running text, in percent.
 MAIN_PERCENT = 80
 #: Templates are broadcast up to this many hosts, a few MB; beyond, pages and templates are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
@@ -55,8 +57,9 @@ _DIGITS = re.compile(r"\d+")
 def blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
     """Blocks of text in page order, each with its place, and how often each place occurs.
 
-    Places under menus, headers, footers, sidebars, notices, adverts, forms and
-    comments are given as empty. Unclosed elements end with the one around them.
+    The place of text under elements for menus, headers, footers, sidebars and
+    forms is ``-``. A container that is only named like surroundings has ``~`` before
+    its part of the place. Unclosed elements end with the one around them.
     """
     stack: list[tuple[str, str, bool]] = []
     found: list[tuple[str, str]] = []
@@ -90,8 +93,9 @@ def blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
                 _, place, aside = stack[-1] if stack else ("", "", False)
                 inside = any(n in ("article", "main") for n, _, _ in stack)
                 titled = inside and name == "header"
-                aside = aside or (name in _ASIDE and not titled) or (name != "body" and bool(_ASIDE_NAME.search(names)))
-                place = f"{place}/{name}" + (f".{_DIGITS.sub('', names).replace(' ', '.').replace('/', '')}" if names else "")
+                aside = aside or (name in _ASIDE and not titled)
+                named = name != "body" and _ASIDE_NAME.search(names)
+                place = f"{place}/{'~' if named else ''}{name}" + (f".{_DIGITS.sub('', names).replace(' ', '.').replace('/', '')}" if names else "")
                 stack.append((name, place, aside))
                 places[place] = places.get(place, 0) + 1
     pending.append(html[at:])
@@ -99,45 +103,106 @@ def blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
     return found, places
 
 
+def _around(place: str) -> Iterator[str]:
+    """The place and all that enclose it, innermost first."""
+    while place:
+        yield place
+        place = place.rpartition("/")[0]
+    yield ""
+
+
+def _is_named(place: str) -> bool:
+    """Whether the innermost container is named like surroundings."""
+    return place.rpartition("/")[2].startswith("~")
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of each page. Text counts up to the first container named like surroundings, for that one too.
+
+    ``beside`` stands for the text that the enclosing place has outside of this one.
+    """
     for batch in batches:
         rows = []
         for page, site, html in zip(*(c.to_pylist() for c in batch.columns)):
             found, places = blocks(html or "")
-            chars: dict[str, int] = {}
+            chars, prints = dict.fromkeys(places, 0), dict.fromkeys(places, 0)
             for place, text in found:
-                while place != "-":
-                    chars[place] = chars.get(place, 0) + len(text)
-                    if not place:
-                        break
-                    place = place.rpartition("/")[0]
-            rows += [(site, p, n, chars.get(p, 0), xxh3_64_intdigest(f"{page}:{n}") >> 24) for p, n in places.items()]
-        columns = zip(*rows) if rows else [[]] * 5
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "place", "n", "chars", "name"])
+                if place != "-":
+                    mark = xxh3_64_intdigest(text) >> 24
+                    for p in _around(place):
+                        chars[p] += len(text)
+                        prints[p] += mark
+                        if _is_named(p):
+                            break
+            for p, n in places.items():
+                beside = prints[p.rpartition("/")[0]] - (0 if _is_named(p) or not p else prints[p])
+                rows.append((site, p, n, chars[p], xxh3_64_intdigest(f"{page}:{n}") >> 24, beside))
+        columns = zip(*rows) if rows else [[]] * 6
+        kinds = [pa.string(), pa.string(), *[pa.int64()] * 4]
+        names = ["host", "place", "n", "chars", "name", "beside"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
+def _hidden(place: str, opened: str) -> bool:
+    """Whether a container named like surroundings is around ``place`` that is not also around ``opened``."""
+    return "/~" in place and any(_is_named(p) and not f"{opened}/".startswith(f"{p}/") for p in _around(place))
+
+
+def article_place(places: list[dict]) -> tuple[str, str]:
+    """The place that holds the whole article, from a host's common places, and the innermost misleading name around text of it.
+
+    Each has ``place``, ``chars``, ``once`` if it never occurs twice in a page, and
+    ``fixed`` if the text beside it is the same on all pages.
+    """
+    chars = {p["place"]: p["chars"] for p in places}
+    opened = ""
+    once = {p["place"] for p in places if p["once"] and not _hidden(p["place"], opened)}
+    large = [p for p in once if chars[p] * 100 >= chars[""] * MAIN_PERCENT]
+    slot = max(large, key=lambda p: (p.count("/"), chars[p], p), default="")
+    around = list(_around(slot))
+    elements = [p for p in around if p in once and re.match("main|article", p.rpartition("/")[2])]
+    if elements:
+        return elements[-1], opened
+    fixed = {p["place"] for p in places if p["fixed"]}
+    least = max((i + 1 for i, p in enumerate(around[:-1]) if p not in fixed), default=0)
+    return next((p for p in around[least:] if p in once), ""), opened
+
+
+def article_text(html: str | None, slot: str | None, opened: str | None) -> str:
+    """The blocks of a page under ``slot``, or of the whole page if it has none there, without surroundings."""
+    shown = [(place, text) for place, text in blocks(html or "")[0] if place != "-" and not _hidden(place, opened or "")]
+    inside = [text for place, text in shown if f"{place}/".startswith(f"{slot or ''}/")]
+    return "\n".join(inside or [text for _, text in shown])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: its equivalence classes and ``main``, the place of the article.
+    """One row per host: its equivalence classes, ``main``, the place of the article, and ``opened``.
+
+    Containers around ``opened`` are part of the article whatever their names.
 
     ``pages`` has page_id, host and html. A place belongs to the template if it
     occurs in half of the host's pages, so the classes of a host have at most
     twice as many places as its average page.
     """
     rows = pages.select("page_id", "host", "html").mapInArrow(
-        _occurrences, "host string, place string, n long, chars long, name long"
+        _occurrences, "host string, place string, n long, chars long, name long, beside long"
     )
     vectors = rows.groupBy("host", "place").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("name").alias("vector")
+        F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("name").alias("vector"),
+        (F.min("beside") == F.max("beside")).alias("fixed"),
     )
-    sizes = vectors.filter("place = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    sizes = vectors.filter("place = ''").select("host", F.col("pages").alias("all_pages"))
     common = vectors.join(sizes, "host").filter("2 * pages >= all_pages")
-    place = F.struct((F.length("place") - F.length(F.replace("place", F.lit("/")))).alias("depth"), "chars", "place")
-    classes = common.groupBy("host", "all_chars", "vector").agg(
-        F.collect_list("place").alias("places"),
-        F.max(F.when((F.col("n") == F.col("pages")) & (F.col("chars") * 100 >= F.col("all_chars") * MAIN_PERCENT), place)).alias("slot"),
-    )
-    return classes.groupBy("host").agg(F.collect_list("places").alias("classes"), F.max("slot").getField("place").alias("main"))
+    once, fixed = (F.col("n") == F.col("pages")).alias("once"), (F.col("fixed") & (F.col("all_pages") > 1)).alias("fixed")
+    classes = common.groupBy("host", "vector").agg(F.collect_list(F.struct("place", "chars", once, fixed)).alias("places"))
+    found = classes.groupBy("host").agg(F.collect_list("places").alias("classes"))
+
+    def articles(places: pa.Array) -> pa.Array:
+        found = [dict(zip(("main", "opened"), article_place(p))) for p in places.to_pylist()]
+        return pa.array(found, pa.struct([("main", pa.string()), ("opened", pa.string())]))
+
+    article = F.arrow_udf(articles, "main string, opened string")(F.flatten("classes"))
+    return found.withColumn("article", article).select("host", "classes", "article.main", "article.opened")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -148,19 +213,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     like; a null or empty page gives an empty text.
     """
     hosted = pages.select("page_id", "url", host(F.col("url")).alias("host"), "html")
-    templates = materialize(host_templates(hosted).select("host", "main"))
+    templates = materialize(host_templates(hosted).select("host", "main", "opened"))
     few = templates.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS
     joined = hosted.join(F.broadcast(templates) if few else templates, "host", "left")
 
-    def extract(html: pa.Array, main: pa.Array) -> pa.Array:
-        out = []
-        for page, slot in zip(html.to_pylist(), main.to_pylist()):
-            found = [(place, text) for place, text in blocks(page or "")[0] if place != "-"]
-            inside = [text for place, text in found if f"{place}/".startswith(f"{slot or ''}/")]
-            out.append("\n".join(inside or [text for _, text in found]))
-        return pa.array(out, pa.string())
+    def extract(html: pa.Array, main: pa.Array, opened: pa.Array) -> pa.Array:
+        return pa.array(map(article_text, html.to_pylist(), main.to_pylist(), opened.to_pylist()), pa.string())
 
-    text = F.arrow_udf(extract, "string").asNondeterministic()("html", "main")
+    text = F.arrow_udf(extract, "string").asNondeterministic()("html", "main", "opened")
     found = joined.select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -95,6 +95,25 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def hosts_text(spark, bodies):
+    """Text of page 1 of hosts with three pages each, which differ in the number put for #."""
+    rows = [(10 * h + i, f"http://h{h}.org/{i}", f"<body>{b.replace('#', str(i))}</body>") for h, b in enumerate(bodies) for i in range(3)]
+    got = {x.page_id: x.text for x in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [got[10 * h + 1] for h in range(len(bodies))]
+
+
+def test_page_text_has_all_containers_of_the_article(spark):
+    body = f"<div class='body'><p>{'long text ' * 20}#</p></div>"
+    story = "Title 1\n" + "long text " * 20 + "1"
+    got = hosts_text(spark, [
+        f"<article><h1>Title #</h1>{body}</article><div>Imprint</div>",
+        f"<main><h1>Title #</h1><article>{body}</article></main>",
+        f"<div>Site</div><div id='story'><div><h1>Title #</h1></div><div>{body}</div></div><div>Imprint</div>",
+        f"<div>Site</div>{body}<div>Imprint</div>",
+    ])
+    assert got == [story, story, story, story.partition("\n")[2]]
+
+
 def test_tokens_go_to_the_section_with_most_of_them():
     starts, ends = np.array([0, 2, 5, 9]), np.array([2, 5, 9, 10])
     n, shared = token_counts.attribute(starts, ends, np.array([0, 4, 7, 10]))
