@@ -94,7 +94,7 @@ def blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
                 inside = any(n in ("article", "main") for n, _, _ in stack)
                 titled = inside and name == "header"
                 aside = aside or (name in _ASIDE and not titled)
-                named = name != "body" and _ASIDE_NAME.search(names)
+                named = name not in ("html", "body", "main", "article") and _ASIDE_NAME.search(names)
                 place = f"{place}/{'~' if named else ''}{name}" + (f".{_DIGITS.sub('', names).replace(' ', '.').replace('/', '')}" if names else "")
                 stack.append((name, place, aside))
                 places[place] = places.get(place, 0) + 1
@@ -152,10 +152,27 @@ def article_place(places: list[dict]) -> tuple[str, str]:
     """The place that holds the whole article, from a host's common places, and the innermost misleading name around text of it.
 
     Each has ``place``, ``chars``, ``once`` if it never occurs twice in a page, and
-    ``fixed`` if the text beside it is the same on all pages.
+    ``fixed`` if the text beside it is the same on all pages. A name does not make
+    surroundings of a container with most of the text, unless an article or main
+    element apart from it holds text of its own.
     """
     chars = {p["place"]: p["chars"] for p in places}
-    opened = ""
+    named = [p for p in chars if _is_named(p)]
+    whole = chars.get("", 0) + sum(chars[p] for p in named)
+    bodies = [p for p in chars if re.match("main|article", p.rpartition("/")[2]) and chars[p] * 100 >= whole * (100 - MAIN_PERCENT)]
+
+    def holds_article(place: str) -> bool:
+        held = sum(chars[p] for p in named if f"{p}/".startswith(f"{place}/"))
+        apart = (b for b in bodies if not f"{b}/".startswith(f"{place}/") and not place.startswith(f"{b}/"))
+        return 2 * held > whole and not any(apart)
+
+    opened = max(filter(holds_article, named), key=len, default="")
+    for place in filter(_is_named, _around(opened)):
+        for p in _around(place.rpartition("/")[0]):
+            chars[p] = chars.get(p, 0) + chars[place]
+            if _is_named(p):
+                break
+
     once = {p["place"] for p in places if p["once"] and not _hidden(p["place"], opened)}
     large = [p for p in once if chars[p] * 100 >= chars[""] * MAIN_PERCENT]
     slot = max(large, key=lambda p: (p.count("/"), chars[p], p), default="")
@@ -170,9 +187,12 @@ def article_place(places: list[dict]) -> tuple[str, str]:
 
 def article_text(html: str | None, slot: str | None, opened: str | None) -> str:
     """The blocks of a page under ``slot``, or of the whole page if it has none there, without surroundings."""
-    shown = [(place, text) for place, text in blocks(html or "")[0] if place != "-" and not _hidden(place, opened or "")]
+    found, places = blocks(html or "")
+    found = [(place, text) for place, text in found if place != "-"]
+    shown = [(place, text) for place, text in found if not _hidden(place, opened or "")]
     inside = [text for place, text in shown if f"{place}/".startswith(f"{slot or ''}/")]
-    return "\n".join(inside or [text for _, text in shown])
+    rest = shown if shown or slot in places else found
+    return "\n".join(inside or [text for _, text in rest])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

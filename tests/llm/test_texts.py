@@ -114,6 +114,20 @@ def test_page_text_has_all_containers_of_the_article(spark):
     assert got == [story, story, story, story.partition("\n")[2]]
 
 
+def test_names_do_not_hide_an_article(spark):
+    text = f"<p>{'long text ' * 20}#</p>"
+    story = "long text " * 20 + "1"
+    comments = f"<div id='comments'>{text}{text}</div>"
+    got = hosts_text(spark, [
+        f"<main class='content with-sidebar'>{text}<div class='sidebar'>Side #</div></main>",
+        f"<div id='share-prices'>{text}</div><div class='share'>Share #</div>",
+        f"<main><h1>Title #</h1><div id='share-prices'>{text}</div></main>",
+        f"<div class='page with-sidebar'><div class='login-news'>{text}</div><div class='sidebar'>Side #</div></div>",
+        f"<main><article>{text}</article>{comments}</main>",
+    ])
+    assert got == [story, story, f"Title 1\n{story}", story, story]
+
+
 def test_tokens_go_to_the_section_with_most_of_them():
     starts, ends = np.array([0, 2, 5, 9]), np.array([2, 5, 9, 10])
     n, shared = token_counts.attribute(starts, ends, np.array([0, 4, 7, 10]))
