@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -56,7 +56,7 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
         return hashes
     total = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
-        total = total * _STEP + hashes[k : len(hashes) - width + 1 + k]
+        total = total * STEP + hashes[k : len(hashes) - width + 1 + k]
     return mix(total)
 
 

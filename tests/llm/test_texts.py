@@ -1,6 +1,7 @@
 """Near duplicates, benchmark leaks, page text and section tokens against plain versions."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -74,10 +75,34 @@ def test_leaks_survive_replaced_words(spark):
     table = [(i, " ".join(t)) for i, t in enumerate(items)] + [(8, None), (9, "")]
     benchmark = spark.createDataFrame(table, "item_id long, text string")
     found = {(x.doc_id, x.item_id) for x in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (10, 1)}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (10, 1)}
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_seed_fits_between_any_quarter_of_replaced_words():
+    # Longer items are made up of stretches of 12 to 23 words, one of which has at most a quarter replaced.
+    for n in range(5, 24):
+        seeds = [sum(1 << at + k for k in mask) for mask in benchmark_leaks.masks_for(n) for at in range(n - mask[-1])]
+        for replaced in combinations(range(n), n // 4):
+            gone = sum(1 << k for k in replaced)
+            assert any(not seed & gone for seed in seeds), (n, replaced)
+
+
+def test_leaks_of_short_items_with_replaced_words(spark):
+    # Made up for the test: items of 5 to 20 words with a quarter of the words replaced at random places.
+    r = random.Random(3)
+    words = [f"s{i}" for i in range(3000)]
+    items = [r.choices(words, k=n) for n in range(5, 21) for _ in range(4)]
+    texts = []
+    for item in items:
+        gone = r.sample(range(len(item)), len(item) // 4)
+        texts.append(" ".join(["before"] * 9 + ["other" if i in gone else w for i, w in enumerate(item)] + ["after"] * 9))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     # Made up for the test: one host with a full template, and odd pages.
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
