@@ -27,6 +27,8 @@ MASKS = (*((0, 1, 2 * a, 2 * a + 1, 2 * b, 2 * b + 1) for a, b in combinations(r
 LEAST_WORDS = 10
 #: Share of an item's words, in percent, that a document must hold in place.
 LEAKED_PERCENT = 75
+#: A stretch of so many words of a longer item counts like an item.
+PASSAGE_WORDS = 25
 #: Places of the filter that all tasks get, 2 MB for any benchmark.
 FILTER_PLACES = 1 << 24
 #: Neighbouring documents are searched together up to about this many words.
@@ -82,11 +84,11 @@ def _filter(items: DataFrame) -> np.ndarray:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that it holds.
+    """One row per document and benchmark item that it holds, whole or a long passage of it.
 
     ``benchmark`` has item_id and text. ``n_equal`` of the item's ``n_words``
-    words stand in the document in line with a seed hit: three quarters at least.
-    Null and empty texts hold nothing.
+    words stand in the document in line with a seed hit: three quarters at least, of
+    the item or of some stretch of ``PASSAGE_WORDS``. Null and empty texts hold nothing.
     """
     items = materialize(benchmark.select("item_id", F.col("text").cast("binary")).mapInArrow(_item_rows, _SEEDED))
     lengths = items.select((F.octet_length("words") / 8).cast("int").alias("n")).filter(F.col("n") < LEAST_WORDS).distinct()
@@ -134,14 +136,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = []
             for doc_id, item_id, text, item, shifts in zip(*(batch.column(c) for c in ("doc_id", "item_id", "words", "item", "shifts"))):
                 words, wanted = (np.frombuffer(x.as_py(), np.uint64) for x in (text, item))
-                same = np.zeros(len(wanted), bool)
+                same, stretch = np.zeros(len(wanted), bool), 0
                 for shift in shifts.as_py():
                     first, end = max(0, -shift), min(len(wanted), len(words) - shift)
                     line = np.zeros(len(wanted) + 1, np.int64)
                     line[first + 1 : end + 1] = wanted[first:end] == words[first + shift : end + shift]
                     same |= line[1:] > 0
+                    upto = line.cumsum()
+                    stretch = max(stretch, int((upto[PASSAGE_WORDS:] - upto[:-PASSAGE_WORDS]).max(initial=0)))
                 equal = int(same.sum())
-                if equal * 100 >= len(wanted) * LEAKED_PERCENT:
+                if equal * 100 >= len(wanted) * LEAKED_PERCENT or stretch * 100 >= PASSAGE_WORDS * LEAKED_PERCENT:
                     rows.append((doc_id.as_py(), item_id.as_py(), len(wanted), equal))
             columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "n_words", "n_equal"])

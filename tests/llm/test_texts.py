@@ -75,7 +75,7 @@ def test_leaks_survive_replaced_words(spark):
     table = [(i, " ".join(t)) for i, t in enumerate(items)] + [(8, None), (9, "")]
     benchmark = spark.createDataFrame(table, "item_id long, text string")
     found = {(x.doc_id, x.item_id) for x in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (10, 1)}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (6, 0), (10, 1)}
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -103,6 +103,17 @@ def test_leaks_of_short_items_with_replaced_words(spark):
     assert found == {(i, i) for i in range(len(items))}
 
 
+def test_leaks_of_long_passages_of_longer_items(spark):
+    # Made up for the test: 100, 30 and 10 words of an item of 200, and 30 with every sixth word replaced.
+    item = [f"p{i}" for i in range(200)]
+    swapped = ["other" if i % 6 == 2 else w for i, w in enumerate(item[150:180])]
+    texts = [" ".join(["before"] * 20 + part + ["after"] * 20) for part in (item[50:150], item[:30], item[:10], swapped)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = sorted(map(tuple, benchmark_leaks.benchmark_leaks(docs, benchmark).collect()))
+    assert got == [(0, 7, 200, 100), (1, 7, 200, 30), (3, 7, 200, 25)]
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     # Made up for the test: one host with a full template, and odd pages.
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
