@@ -18,8 +18,9 @@ from cairn.operators.encoders import to_long
 from cairn.operators.models import assemble, class_probability, save_model, write_csv
 from cairn.plans.access import LABEL, id_fold
 from cairn.session import materialize
+from cairn.sources import CATEGORICAL_ACCESS_COLUMNS
 
-CODES = ["resource", "mgr_id", "role_code"]
+CODES = list(CATEGORICAL_ACCESS_COLUMNS)
 FEATURES = [f"{c}_{part}" for c in CODES for part in ("odds", "rows")]
 #: How many rows of the average approval each code starts with.
 SMOOTHING = 5.0

@@ -70,6 +70,18 @@ def test_saved_scores_depend_on_the_codes_alone(spark, small, scratch_dir):
     assert 0 < access_scoring.score_delivery(new, scratch_dir).first().probability < 1
 
 
+def test_saved_scores_weigh_every_code(spark, small, scratch_dir):
+    requests = access._requests(spark, small).filter("action is not null")
+    access_scoring.save_approval_model(requests, scratch_dir)
+    known = requests.drop("action").orderBy("id").first().asDict()
+    codes = [c for c in known if c != "id"]
+    rows = [known | {"id": -1}] + [known | {"id": i, c: -7} for i, c in enumerate(codes)]
+    delivery = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in known))
+    scores = {r.id: r.probability for r in access_scoring.score_delivery(delivery, scratch_dir).collect()}
+    assert len(codes) == 9 and all(scores[i] != scores[-1] for i in range(9))
+
+
+
 def test_hidden_documents_are_found(spark):
     # made-up texts: empty, shorter than the compared ends, equal, one inside another, exactly 100 characters
     texts = ["", "Ab é ~", "x" * 100, "Zebra " * 60, "Zebra " * 60, "q" + "inner words " * 12 + "r", "inner words " * 12, None]
