@@ -31,14 +31,14 @@ BLOCK_FROM = 0.5
 
 #: Invented site names that teach the model what to block: shops for pills and copies, betting, link farms, trackers.
 BLOCKED_SITES = """
-cheap-pills best-cheap-meds pills-discount free-bets free-bets-today casino-bonus online-casino
-poker-bets win-big-lottery spam-farm spam-links link-farm seo-backlinks ads-track ad-server
+best-cheap-meds pills-discount free-bets-today casino-bonus online-casino
+poker-bets win-big-lottery spam-links link-farm seo-backlinks ad-server
 click-tracker pixel-track popup-ads replica-watches fake-bags-outlet payday-loans-fast
-free-money-now adult-cams adult-x hot-xxx-videos free-download-crack miracle-diet-pills
+free-money-now adult-cams hot-xxx-videos free-download-crack miracle-diet-pills
 """.split()
 ALLOWED_SITES = """
 harbour-news theatre-notes weather-north library thornton-school gardening history-of-stone
-rivers-and-tides museum-east the-other-hand ththor theren ththes thered tionthe thonre thentble
+rivers-and-tides museum-east the-other-hand tionthe thonre thentble
 therand university-press cooking-at-home open-maps science-daily city-council old-radios birdwatch
 trainlines music-theory handmade mountain-rescue translation chess-club ferry-times astronomy
 """.split()

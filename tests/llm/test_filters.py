@@ -103,3 +103,9 @@ def test_urls_by_rule_and_model(verdicts):
 
 def test_url_plan_has_no_python(verdicts):
     assert "Python" not in verdicts._jdf.queryExecution().toString()
+
+
+def test_urls_are_not_judged_from_memory(spark, small):
+    hosts = spark.read.parquet(f"{small}/pages.parquet").select(url_filter.host("url").alias("host")).distinct().collect()
+    seen = {part for r in hosts for part in r.host.split(".")}
+    assert not seen & {*url_filter.BLOCKED_SITES, *url_filter.ALLOWED_SITES}
