@@ -35,8 +35,8 @@ MOST_DIFFERENCES = 2 * (SYMBOLS // CHUNK) - 1
 
 #: Bits of each symbol that are compared before any text is fetched.
 PLANES = 4
-#: 64-bit integers of the parity sketch.
-PARITIES = 8
+#: 64-bit integers of the parity sketch. Up to about 400 shingles these rule out nearly all pairs under 73 percent.
+PARITIES = 32
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**32, (SYMBOLS, 1), dtype=np.uint32) | np.uint32(1)
@@ -60,11 +60,15 @@ def planes(signatures: list[bytes]) -> np.ndarray:
 
 
 def parities(shingle_set: np.ndarray) -> np.ndarray:
-    """For each of 512 places by hash, whether an odd number of shingles fall there."""
+    """For each of ``64 * PARITIES`` places by hash, whether an odd number of shingles fall there."""
     count = np.bincount((shingle_set & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES)
     return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
 
 
+#: The sketch as columns of its own, which a join compares many times faster than an array's items.
+WORDS = [f"sketch[{j}] as w{j}" for j in range(PARITIES + PLANES)]
+
+
 def near(a: str, b: str) -> str:
     """SQL that is true for all rows ``a`` and ``b`` similar enough, by their sizes and sketches.
 
@@ -72,10 +76,11 @@ def near(a: str, b: str) -> str:
     and compared bits differ in no more symbols than the signatures do.
     """
     sizes = f"100 * least({a}.n, {b}.n) >= {SIMILAR_PERCENT} * greatest({a}.n, {b}.n)"
-    own = " + ".join(f"bit_count({a}.sketch[{j}] ^ {b}.sketch[{j}])" for j in range(PARITIES))
-    few = f"{100 + SIMILAR_PERCENT} * ({own}) <= {100 - SIMILAR_PERCENT} * ({a}.n + {b}.n)"
-    differ = " | ".join(f"({a}.sketch[{j}] ^ {b}.sketch[{j}])" for j in range(PARITIES, PARITIES + PLANES))
-    return f"{sizes} and {few} and bit_count({differ}) <= {MOST_DIFFERENCES}"
+    differ = " | ".join(f"({a}.w{j} ^ {b}.w{j})" for j in range(PARITIES, PARITIES + PLANES))
+    own = [f"bit_count({a}.w{j} ^ {b}.w{j})" for j in range(PARITIES)]
+    # A part of the sketch already rules out most pairs, so it is looked at first.
+    few = [f"{100 + SIMILAR_PERCENT} * ({' + '.join(own[:k])}) <= {100 - SIMILAR_PERCENT} * ({a}.n + {b}.n)" for k in (4, PARITIES)]
+    return f"{sizes} and bit_count({differ}) <= {MOST_DIFFERENCES} and {' and '.join(few)}"
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     Set sizes and sketches rule most others out before any text is fetched.
     """
-    a, b = (sets.select("id", "n", "sketch").alias(end) for end in "ab")
+    a, b = (sets.selectExpr("id", "n", *WORDS).alias(end) for end in "ab")
     likely = pairs.alias("p").join(a, F.expr("p.a = a.id")).join(b, F.expr(f"p.b = b.id and {near('a', 'b')}"))
     likely = materialize(likely.select("p.a", "p.b"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -174,12 +179,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Heads have met every member of their keys; what is left are members in different groups.
     label = F.coalesce("component", "id").alias("label")
     labelled = shared.join(groups, shared.id == groups.node, "left").select("key", "id", "head", label)
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    members = labelled.join(mixed.select("key"), "key").join(sets.select("id", "n", "sketch"), "id")
-    members = materialize(members.select("key", "id", "label", "n", "sketch"))
-    a, b = members.alias("a"), members.alias("b")
-    rest = a.join(b, F.expr(f"a.key = b.key and a.id < b.id and a.label != b.label and {near('a', 'b')}"))
-    rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    # Most of a key's members are often in one group by now. Only the others are compared, with each other and with those.
+    sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("members", "label")).alias("m"), F.count(F.lit(1)).alias("groups"))
+    members = labelled.join(mixed.filter("groups > 1"), "key").join(sets.selectExpr("id", "n", *WORDS), "id")
+    members = materialize(members.withColumn("major", F.expr("label = m.label")).drop("m", "groups", "head"))
+    a, b = members.filter("not major").alias("a"), members.alias("b")
+    rest = a.join(b, F.expr(f"a.key = b.key and a.label != b.label and (b.major or a.id < b.id) and {near('a', 'b')}"))
+    rest = rest.select(F.expr("least(a.id, b.id) as a"), F.expr("greatest(a.id, b.id) as b")).distinct().join(stars, ["a", "b"], "left_anti")
     more = confirm(rest, sets, docs)
     if not more.isEmpty():
         groups = materialize(connected_components(links.unionByName(more)))
