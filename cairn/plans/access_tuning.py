@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,7 +31,7 @@ def approval_pipeline(k: float, f: float) -> Pipeline:
     codes = list(CATEGORICAL_ACCESS_COLUMNS)
     means = [f"{c}_mean" for c in codes]
     encoder = TargetEncoder(inputCols=codes, outputCols=means, labelCol=LABEL, k=float(k), f=float(f))
-    model = LogisticRegression(labelCol=LABEL, maxIter=30, regParam=0.01)
+    model = LogisticRegression(labelCol=LABEL, maxIter=15, regParam=0.01)
     return Pipeline(stages=[encoder, VectorAssembler(inputCols=means, outputCol="features"), model])
 
 
@@ -47,16 +48,18 @@ def tuned_encoding_of(requests: DataFrame, out: str | None = None, grid: Sequenc
     actions = {r.fold: r.n for r in known.groupBy("fold").agg(F.countDistinct(LABEL).alias("n")).collect()}
     usable = [fold for fold in range(FOLDS) if actions.get(fold) == 2 and len(actions) > 1]
 
-    def held_out_auc(task: tuple[tuple[int, float], int]) -> float:
+    def held_out(task: tuple[int, int]) -> DataFrame:
         point, fold = task
-        model = approval_pipeline(*point).fit(known.filter(F.col("fold") != fold))
-        scored = model.transform(known.filter(F.col("fold") == fold)).select(LABEL, class_probability(1).alias("score"))
-        return roc_auc(scored, LABEL, "score").first()["auc"]
+        model = approval_pipeline(*grid[point]).fit(known.filter(F.col("fold") != fold))
+        scored = model.transform(known.filter(F.col("fold") == fold))
+        return materialize(scored.select(LABEL, "fold", F.lit(point).alias("point"), class_probability(1).alias("score")))
 
-    tasks = [(point, fold) for point in grid for fold in usable]
-    with ThreadPoolExecutor(PARALLEL) as pool:
-        found = dict(zip(tasks, pool.map(held_out_auc, tasks)))
-    mean = {point: sum(found[point, fold] for fold in usable) / len(usable) if usable else None for point in grid}
+    mean = {point: None for point in grid}
+    if usable:
+        with ThreadPoolExecutor(PARALLEL) as pool:
+            scored = reduce(DataFrame.unionByName, pool.map(held_out, product(range(len(grid)), usable)))
+        by_fold = roc_auc(scored, LABEL, "score", ["point", "fold"])
+        mean |= {grid[r.point]: r.auc for r in by_fold.groupBy("point").agg(F.avg("auc").alias("auc")).collect()}
     best = min(grid, key=lambda point: (-(mean[point] or 0), point))
     if out and actions:
         save_model(approval_pipeline(*best).fit(known), f"{out}/approval")
