@@ -84,7 +84,7 @@ def near(a: str, b: str) -> str:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document: the number of its shingles, a 128-bit name of the set and the signature."""
+    """Per document: a hash of its text, the number of its shingles, a 128-bit name of the set and the signature."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,6 +92,7 @@ def describe(docs: DataFrame) -> DataFrame:
             names = [[int((s * k + (s >> k)).sum()) for s in sets] for k in (np.uint64(1), np.uint64(29))]
             columns = [
                 batch.column(0),
+                batch.column(2),
                 pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array(n, np.uint64).view(np.int64)) for n in names),
                 pa.array(signatures := [signature(s) for s in sets], pa.binary()),
@@ -99,9 +100,9 @@ def describe(docs: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names_out)
 
-    names_out = ["doc_id", "n_shingles", "name_a", "name_b", "signature", "sketch"]
-    schema = "doc_id long, n_shingles long, name_a long, name_b long, signature binary, sketch array<bigint>"
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(rows, schema)
+    names_out = ["doc_id", "text_hash", "n_shingles", "name_a", "name_b", "signature", "sketch"]
+    schema = "doc_id long, text_hash long, n_shingles long, name_a long, name_b long, signature binary, sketch array<bigint>"
+    return docs.select("doc_id", F.col("text").cast("binary"), F.xxhash64("text")).mapInArrow(rows, schema)
 
 
 def index_keys(sets: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, n_shingles, component_id, kept and text_hash, ``xxhash64`` of the text.
 
     The component is the smallest id that links lead to; only that document is
     kept. A text without words is linked with nothing. Rows without an id are
@@ -196,8 +197,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return (
         described.drop("signature", "sketch")
         .join(named, ["name_a", "name_b"], "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"), "text_hash")
+        .select("doc_id", "n_shingles", "component_id", F.expr("coalesce(doc_id = component_id, true) as kept"), "text_hash")
     )
 
 

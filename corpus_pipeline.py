@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage gets what the stage before it kept and decides on all of it. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Null, empty and very short texts go
+in the first stage; repeated rows count once from the third on; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -9,10 +11,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.llm import benchmark_leaks, near_duplicates, packing, quality, toxicity
 from cairn.llm.tokens import default_vocabulary
-from cairn.session import output_root
+from cairn.session import materialize, output_root
 from cairn.sources.tables import load
 
 
@@ -33,10 +36,26 @@ def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return _keep(docs, toxicity.toxicity(docs.text, model), f"_pipeline_verdict < {toxicity.TOXIC_FROM}")
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """Rows with the same id and text once. Only rows whose id is repeated are shuffled."""
+    ids = docs.groupBy(F.col("doc_id").alias("_repeated")).count().filter("count > 1").select("_repeated")
+    ids = materialize(ids)
+    if ids.isEmpty():
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    again = docs.join(ids, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, same, "left_anti").unionByName(again)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates.near_duplicate_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Repeated rows count once. Where one id stands on several texts, each is judged by itself.
+    """
+    docs = _without_repeats(docs)
+    dropped = near_duplicates.near_duplicate_groups(docs).filter("not kept").select(F.col("doc_id").alias("_id"), "text_hash")
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(dropped, same, "left_anti").select(docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
