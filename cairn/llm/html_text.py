@@ -7,7 +7,8 @@ nest into its template. The innermost place that occurs once a page and holds
 most of the running text lies in the article, which reaches up to the enclosing
 main or article element, or as far as text that differs between pages stands
 beside it. The vectors are compared by a sum of hashes, so a host's pages are
-never gathered.
+never gathered. Text that never changes belongs to the template, also within the
+article.
 """
 
 from __future__ import annotations
@@ -27,14 +28,19 @@ from cairn.sources.tables import load
 
 #: The search for the article starts at the innermost place with this share of a host's running text, in percent.
 MAIN_PERCENT = 80
+#: From so many pages of a host on, text that is the same on all of them belongs to the template.
+LEAST_PAGES = 4
 #: Templates are broadcast up to this many hosts, a few MB; beyond, pages and templates are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
 
+#: The rest of a tag up to its end; a quoted value may hold any character.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|textarea|iframe|svg|math|title|select)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\s[^<>]*)?/?)>",
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?=[\s/>]){_ATTRIBUTES})>",
     re.S | re.I,
 )
 #: Elements that make up a place in the template.
@@ -48,7 +54,7 @@ _ASIDE = frozenset("head nav aside footer header form dialog menu button fieldse
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?"
     r"|header|masthead|footer|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|login|search"
-    r"|comments?|replies|disqus|respond|share|sharing|social|related|recommended)(?:$|[\s_-])"
+    r"|comments?|discussions?|replies|disqus|respond|share|sharing|social|related|recommended)(?:$|[\s_-])"
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _DIGITS = re.compile(r"\d+")
@@ -136,10 +142,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             break
             for p, n in places.items():
                 beside = prints[p.rpartition("/")[0]] - (0 if _is_named(p) or not p else prints[p])
-                rows.append((site, p, n, chars[p], xxh3_64_intdigest(f"{page}:{n}") >> 24, beside))
-        columns = zip(*rows) if rows else [[]] * 6
-        kinds = [pa.string(), pa.string(), *[pa.int64()] * 4]
-        names = ["host", "place", "n", "chars", "name", "beside"]
+                rows.append((site, p, n, chars[p], xxh3_64_intdigest(f"{page}:{n}") >> 24, beside, prints[p]))
+        columns = zip(*rows) if rows else [[]] * 7
+        kinds = [pa.string(), pa.string(), *[pa.int64()] * 5]
+        names = ["host", "place", "n", "chars", "name", "beside", "own"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
@@ -185,10 +191,21 @@ def article_place(places: list[dict]) -> tuple[str, str]:
     return next((p for p in around[least:] if p in once), ""), opened
 
 
-def article_text(html: str | None, slot: str | None, opened: str | None) -> str:
-    """The blocks of a page under ``slot``, or of the whole page if it has none there, without surroundings."""
+def constant_places(places: list[dict], slot: str) -> list[str]:
+    """Places within the article whose text is the same on all pages, so that it belongs to the template.
+
+    There are none if all of the article is the same everywhere, as on copies of one page.
+    """
+    if any(p["same"] for p in places if p["place"] == slot):
+        return []
+    return [p["place"] for p in places if p["same"] and p["place"].startswith(f"{slot}/")]
+
+
+def article_text(html: str | None, slot: str | None, opened: str | None, constant: list[str] | None = None) -> str:
+    """The blocks of a page under ``slot``, or of the whole page if it has none there, without surroundings and ``constant`` places."""
     found, places = blocks(html or "")
-    found = [(place, text) for place, text in found if place != "-"]
+    template = set(constant or ())
+    found = [(place, text) for place, text in found if place != "-" and not (template and template.intersection(_around(place)))]
     shown = [(place, text) for place, text in found if not _hidden(place, opened or "")]
     inside = [text for place, text in shown if f"{place}/".startswith(f"{slot or ''}/")]
     rest = shown if shown or slot in places else found
@@ -205,24 +222,28 @@ def host_templates(pages: DataFrame) -> DataFrame:
     twice as many places as its average page.
     """
     rows = pages.select("page_id", "host", "html").mapInArrow(
-        _occurrences, "host string, place string, n long, chars long, name long, beside long"
+        _occurrences, "host string, place string, n long, chars long, name long, beside long, own long"
     )
     vectors = rows.groupBy("host", "place").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("name").alias("vector"),
-        (F.min("beside") == F.max("beside")).alias("fixed"),
+        (F.min("beside") == F.max("beside")).alias("fixed"), (F.min("own") == F.max("own")).alias("same"),
     )
     sizes = vectors.filter("place = ''").select("host", F.col("pages").alias("all_pages"))
     common = vectors.join(sizes, "host").filter("2 * pages >= all_pages")
     once, fixed = (F.col("n") == F.col("pages")).alias("once"), (F.col("fixed") & (F.col("all_pages") > 1)).alias("fixed")
-    classes = common.groupBy("host", "vector").agg(F.collect_list(F.struct("place", "chars", once, fixed)).alias("places"))
+    every = F.expr(f"same and chars > 0 and n = all_pages and pages = all_pages and all_pages >= {LEAST_PAGES}").alias("same")
+    classes = common.groupBy("host", "vector").agg(F.collect_list(F.struct("place", "chars", once, fixed, every)).alias("places"))
     found = classes.groupBy("host").agg(F.collect_list("places").alias("classes"))
 
     def articles(places: pa.Array) -> pa.Array:
-        found = [dict(zip(("main", "opened"), article_place(p))) for p in places.to_pylist()]
-        return pa.array(found, pa.struct([("main", pa.string()), ("opened", pa.string())]))
+        found = []
+        for host in places.to_pylist():
+            main, opened = article_place(host)
+            found.append({"main": main, "opened": opened, "constant": constant_places(host, main)})
+        return pa.array(found, pa.struct([("main", pa.string()), ("opened", pa.string()), ("constant", pa.list_(pa.string()))]))
 
-    article = F.arrow_udf(articles, "main string, opened string")(F.flatten("classes"))
-    return found.withColumn("article", article).select("host", "classes", "article.main", "article.opened")
+    article = F.arrow_udf(articles, "main string, opened string, constant array<string>")(F.flatten("classes"))
+    return found.withColumn("article", article).select("host", "classes", "article.*")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -233,14 +254,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     like; a null or empty page gives an empty text.
     """
     hosted = pages.select("page_id", "url", host(F.col("url")).alias("host"), "html")
-    templates = materialize(host_templates(hosted).select("host", "main", "opened"))
+    templates = materialize(host_templates(hosted).select("host", "main", "opened", "constant"))
     few = templates.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS
     joined = hosted.join(F.broadcast(templates) if few else templates, "host", "left")
 
-    def extract(html: pa.Array, main: pa.Array, opened: pa.Array) -> pa.Array:
-        return pa.array(map(article_text, html.to_pylist(), main.to_pylist(), opened.to_pylist()), pa.string())
+    def extract(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(article_text, *(c.to_pylist() for c in columns)), pa.string())
 
-    text = F.arrow_udf(extract, "string").asNondeterministic()("html", "main", "opened")
+    text = F.arrow_udf(extract, "string").asNondeterministic()("html", "main", "opened", "constant")
     found = joined.select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -176,3 +176,24 @@ def test_section_tokens_add_up(spark):
     rows = sorted(token_counts.section_tokens(docs, default_vocabulary()).collect())
     got = [(r.doc_id, r.section, r.start, r.end, r.n_tokens) for r in rows]
     assert got == [(0, 0, 0, 0, 0), (1, 0, 0, 0, 0), (2, 0, 0, 1, 0), (3, 0, 0, 8, 2), (3, 1, 8, 9, 0), (3, 2, 9, 17, 2), (4, 0, 0, 8, 2)]
+
+
+def test_page_text_beside_unusual_markup(spark):
+    # Made up for the test: markup and surroundings that a list of tags and names alone would misread.
+    extras = {
+        "icon": "<svg class='i'/>",
+        "custom": "<title-bar>{own}</title-bar>",
+        "comments": "</article><div class='discussion'><p>A reader says {own}.</p></div><article>",
+        "notice": "<div class='x1'>Subscribers get more.</div>",
+        "quoted": "<img title=\"a>b\" alt='</p>'>",
+    }
+    rows, want = [], {}
+    for kind, extra in extras.items():
+        for i in range(6):
+            own = f"{kind} number {i} " * 12
+            html = f"<html><body><nav>Menu</nav><main><article>{extra.format(own=f'part {i}')}<p>{own}</p></article></main></body></html>"
+            want[len(rows)] = (f"part {i}\n" if kind == "custom" else "") + own.strip()
+            rows.append((len(rows), f"http://{kind}.example/{i}", html))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    assert {i: " ".join(t.split()) for i, t in got.items()} == {i: " ".join(t.split()) for i, t in want.items()}
