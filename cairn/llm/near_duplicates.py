@@ -65,22 +65,28 @@ def parities(shingle_set: np.ndarray) -> np.ndarray:
     return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
 
 
-#: The sketch as columns of its own, which a join compares many times faster than an array's items.
-WORDS = [f"sketch[{j}] as w{j}" for j in range(PARITIES + PLANES)]
+#: Members of a key that are compared at once.
+BLOCK = 256
 
 
-def near(a: str, b: str) -> str:
-    """SQL that is true for all rows ``a`` and ``b`` similar enough, by their sizes and sketches.
+def near(n_a: np.ndarray, sketch_a: np.ndarray, n_b: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
+    """True for all rows ``a`` and ``b`` similar enough, by their sizes and sketches.
 
     Parities differ in no more places than the sets have shingles of their own,
-    and compared bits differ in no more symbols than the signatures do.
+    and compared bits differ in no more symbols than the signatures do. The
+    arrays broadcast, so rows can be compared one by one or all with all.
     """
-    sizes = f"100 * least({a}.n, {b}.n) >= {SIMILAR_PERCENT} * greatest({a}.n, {b}.n)"
-    differ = " | ".join(f"({a}.w{j} ^ {b}.w{j})" for j in range(PARITIES, PARITIES + PLANES))
-    own = [f"bit_count({a}.w{j} ^ {b}.w{j})" for j in range(PARITIES)]
-    # A part of the sketch already rules out most pairs, so it is looked at first.
-    few = [f"{100 + SIMILAR_PERCENT} * ({' + '.join(own[:k])}) <= {100 - SIMILAR_PERCENT} * ({a}.n + {b}.n)" for k in (4, PARITIES)]
-    return f"{sizes} and bit_count({differ}) <= {MOST_DIFFERENCES} and {' and '.join(few)}"
+    differ = sketch_a ^ sketch_b
+    own = np.bitwise_count(differ[..., :PARITIES]).sum(axis=-1, dtype=np.int64)
+    symbols = np.bitwise_count(np.bitwise_or.reduce(differ[..., PARITIES:], axis=-1))
+    sizes = 100 * np.minimum(n_a, n_b) >= SIMILAR_PERCENT * np.maximum(n_a, n_b)
+    few = (100 + SIMILAR_PERCENT) * own <= (100 - SIMILAR_PERCENT) * (n_a + n_b)
+    return sizes & few & (symbols <= MOST_DIFFERENCES)
+
+
+def sketches(column: pa.Array) -> np.ndarray:
+    """One row of integers per sketch."""
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(column), PARITIES + PLANES)
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -133,9 +139,17 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     Set sizes and sketches rule most others out before any text is fetched.
     """
-    a, b = (sets.selectExpr("id", "n", *WORDS).alias(end) for end in "ab")
-    likely = pairs.alias("p").join(a, F.expr("p.a = a.id")).join(b, F.expr(f"p.b = b.id and {near('a', 'b')}"))
-    likely = materialize(likely.select("p.a", "p.b"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            keep = near(n_a, sketches(batch.column("sketch_a")), n_b, sketches(batch.column("sketch_b")))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    likely = pairs
+    for end in "ab":
+        likely = likely.join(sets.selectExpr(f"id as {end}", f"n as n_{end}", f"sketch as sketch_{end}"), end)
+    likely = materialize(likely.mapInArrow(possible, "a long, b long"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(needed, "doc_id", "left_semi"))
 
@@ -156,6 +170,42 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(likely.mapInArrow(similar, "a long, b long"))
 
 
+def across_groups(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of a key's members in different groups that sizes and sketches allow.
+
+    Takes ``(key, id, label, major, blocks)``, ``n`` and ``sketch``; members of
+    the key's largest group are ``major`` and not compared with each other. A
+    key's members are dealt into ``blocks`` blocks by their id, so no task holds
+    a whole key, and two blocks are one row of the join however many pairs they hold.
+    """
+    block = F.expr("pmod(xxhash64(id), blocks)").alias("block")
+    member = F.struct("id", "label", "n", "sketch")
+    blocks = materialize(members.groupBy("key", "major", block).agg(F.collect_list(member).alias("members")))
+    a = blocks.filter("not major").select("key", F.col("block").alias("block_a"), F.col("members").alias("a"))
+    b = blocks.select("key", "major", "block", F.col("members").alias("b"))
+    met = a.join(b, "key").filter("major or block_a <= block").select("a", "b")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for row in range(batch.num_rows):
+                sides = []
+                for column in batch.columns:
+                    values = column.slice(row, 1).flatten()
+                    id_, label, n = (values.field(i).to_numpy() for i in range(3))
+                    sides.append((id_, label, n, sketches(values.field(3))))
+                (id_a, label_a, n_a, sketch_a), (id_b, label_b, n_b, sketch_b) = sides
+                for at in range(0, len(id_a), 32):
+                    part = slice(at, at + 32)
+                    alike = near(n_a[part, None], sketch_a[part, None], n_b, sketch_b)
+                    i, j = np.nonzero(alike & (label_a[part, None] != label_b))
+                    found.append(np.sort([id_a[part][i], id_b[j]], axis=0))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return met.mapInArrow(pairs, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept and text_hash, ``xxhash64`` of the text.
 
@@ -182,12 +232,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     labelled = shared.join(groups, shared.id == groups.node, "left").select("key", "id", "head", label)
     # Most of a key's members are often in one group by now. Only the others are compared, with each other and with those.
     sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members"))
-    mixed = sizes.groupBy("key").agg(F.max(F.struct("members", "label")).alias("m"), F.count(F.lit(1)).alias("groups"))
-    members = labelled.join(mixed.filter("groups > 1"), "key").join(sets.selectExpr("id", "n", *WORDS), "id")
-    members = materialize(members.withColumn("major", F.expr("label = m.label")).drop("m", "groups", "head"))
-    a, b = members.filter("not major").alias("a"), members.alias("b")
-    rest = a.join(b, F.expr(f"a.key = b.key and a.label != b.label and (b.major or a.id < b.id) and {near('a', 'b')}"))
-    rest = rest.select(F.expr("least(a.id, b.id) as a"), F.expr("greatest(a.id, b.id) as b")).distinct().join(stars, ["a", "b"], "left_anti")
+    mixed = sizes.groupBy("key").agg(
+        F.max(F.struct("members", "label")).alias("m"),
+        F.count(F.lit(1)).alias("groups"),
+        F.ceil(F.sum("members") / BLOCK).alias("blocks"),
+    )
+    members = labelled.join(mixed.filter("groups > 1"), "key").withColumn("major", F.expr("label = m.label"))
+    members = members.select("key", "id", "label", "major", "blocks").join(sets.select("id", "n", "sketch"), "id")
+    rest = across_groups(members).join(stars, ["a", "b"], "left_anti")
     more = confirm(rest, sets, docs)
     if not more.isEmpty():
         groups = materialize(connected_components(links.unionByName(more)))
