@@ -96,6 +96,11 @@ def session_summary(events: DataFrame, with_codes: bool = False) -> DataFrame:
     if with_codes:
         aggs.append(F.collect_set("event_code").alias("codes"))
     sessions = ev.groupBy("installation_id", "game_session").agg(*aggs)
+    return with_accuracy(sessions)
+
+
+def with_accuracy(sessions: DataFrame) -> DataFrame:
+    """Add the share of correct attempts, 0 without any, and its group."""
     graded = F.col("correct") + F.col("incorrect")
     return sessions.withColumn(
         "accuracy", F.when(graded > 0, F.col("correct") / graded).otherwise(F.lit(0.0))
@@ -192,8 +197,8 @@ def history_stats_of(events: DataFrame) -> DataFrame:
     )
 
 
-def assessment_features_of(events: DataFrame) -> DataFrame:
-    sessions = session_summary(events)
+def history_values() -> dict[str, tuple[str, Column]]:
+    """What a player's sessions add up to before an assessment: output name to kind of total and expression."""
     kind = F.col("type")
     in_hist = (kind == "Assessment") & (F.col("events") > 1)
     duration = whole_seconds(F.col("first_ts"), F.col("last_ts"))
@@ -201,7 +206,7 @@ def assessment_features_of(events: DataFrame) -> DataFrame:
     def when_hist(c: Column) -> Column:
         return F.when(in_hist, c)
 
-    values = {
+    return {
         "prior_sessions": ("sum", F.lit(1).cast("long")),
         **{name: ("sum", (kind == k).cast("long")) for k, name in SESSION_TYPES},
         "prior_events": ("sum", F.col("events")),
@@ -213,19 +218,28 @@ def assessment_features_of(events: DataFrame) -> DataFrame:
         "h_d1": ("sum", when_hist(duration)),
         "h_d2": ("sum", when_hist(duration * duration)),
     }
-    hist = running_totals(sessions, ["installation_id"], SESSION_ORDER, values)
+
+
+def history_columns() -> list[Column]:
+    """The history features from the totals of ``history_values``."""
     hn = F.col("h_n")
-    rows = hist.filter(in_hist & (F.col("attempts") > 0))
+    means = {"acc_accuracy": "h_acc", "acc_accuracy_group": "h_group", "duration_mean": "h_d1"}
+    return [
+        *[F.col(c).cast("long").alias(c) for c in HISTORY_FEATURES[:8]],
+        *[F.when(hn > 0, F.col(total) / hn).otherwise(F.lit(0.0)).alias(name) for name, total in means.items()],
+        _pop_std(hn, F.col("h_d1"), F.col("h_d2")).alias("duration_std"),
+    ]
+
+
+def assessment_features_of(events: DataFrame) -> DataFrame:
+    hist = running_totals(session_summary(events), ["installation_id"], SESSION_ORDER, history_values())
+    rows = hist.filter((F.col("type") == "Assessment") & (F.col("events") > 1) & (F.col("attempts") > 0))
     return rows.select(
         "installation_id",
         "game_session",
         F.col("title").alias("session_title"),
         F.col("first_ts").alias("session_start"),
-        *[F.col(c).cast("long").alias(c) for c in HISTORY_FEATURES[:8]],
-        F.when(hn > 0, F.col("h_acc") / hn).otherwise(F.lit(0.0)).alias("acc_accuracy"),
-        F.when(hn > 0, F.col("h_group") / hn).otherwise(F.lit(0.0)).alias("acc_accuracy_group"),
-        F.when(hn > 0, F.col("h_d1") / hn).otherwise(F.lit(0.0)).alias("duration_mean"),
-        _pop_std(hn, F.col("h_d1"), F.col("h_d2")).alias("duration_std"),
+        *history_columns(),
         F.col("accuracy_group").cast("int").alias("accuracy_group"),
     )
 

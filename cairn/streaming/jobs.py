@@ -87,7 +87,7 @@ def session_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def _run(query_stream: DataFrame, sink, checkpoint: str, once: bool, interval: str):
+def run_stream(query_stream: DataFrame, sink, checkpoint: str, once: bool, interval: str):
     writer = query_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
@@ -111,7 +111,7 @@ def start_session_stream(
     """
     events = stream(spark, source, SCHEMAS["game_events"], max_files).dropDuplicates(["game_session", "event_count"])
     sessions = session_table(table)
-    return _run(events, lambda df, bid: sessions.upsert(session_rows(df), bid), checkpoint, once, interval)
+    return run_stream(events, lambda df, bid: sessions.upsert(session_rows(df), bid), checkpoint, once, interval)
 
 
 def start_booking_stream(
@@ -130,7 +130,7 @@ def start_booking_stream(
     """
     bookings = stream(spark, source, SCHEMAS["reservations"], max_files)
     totals = booking_table(table)
-    return _run(bookings, lambda df, bid: totals.upsert(lead_time_totals_of(df), bid), checkpoint, once, interval)
+    return run_stream(bookings, lambda df, bid: totals.upsert(lead_time_totals_of(df), bid), checkpoint, once, interval)
 
 
 def session_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from cairn.streaming import jobs
+from cairn.streaming import jobs, players
 from tests.oracle import check_against_sql
 
 
@@ -74,3 +74,10 @@ def test_upsert_inserts_and_updates(spark, scratch_dir):
     totals.upsert(spark.createDataFrame([("a", d1, 3, 0, 1), ("b", d2, 1, 5, 1)], schema), 1)
     rows = sorted(tuple(r) for r in totals.read(spark).collect())
     assert rows == [("a", d1, 5, 1, 2), ("b", d2, 1, 5, 1)]
+
+
+def test_player_profiles_match_sql_in_one_go_and_after_a_restart(spark, odd, scratch_dir):
+    check_against_sql(players.player_profile_stream(spark, odd), odd, players.PLAYER_PROFILE_SQL, ["installation_id"])
+    table, _ = _stream_in_stages(spark, players.start_player_stream, "game_events", odd, scratch_dir)
+    profiles = players.player_profiles(players.player_sessions(table).read(spark))
+    check_against_sql(profiles, odd, players.PLAYER_PROFILE_SQL, ["installation_id"])
