@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cairn.functions.calendar import calendar_parts, parse_utc
 from cairn.functions.geo import great_circle_km
+from cairn.session import materialize
 from cairn.sources import load
 
 COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
@@ -23,6 +24,8 @@ COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "drop
 FARE_BOUNDS = (0.0, 100.0)
 PASSENGER_BOUNDS = (0, 5)
 DISTANCE_BOUNDS_KM = (0.3, 40.0)
+#: More means than this are not copied to every task.
+MOST_BROADCAST_MEANS = 10_000
 
 
 def trip_distance() -> F.Column:
@@ -149,7 +152,10 @@ def dropoff_impute_of(trips: DataFrame) -> DataFrame:
     means = trips.groupBy("passenger_count").agg(
         F.avg("dropoff_longitude").alias("m_lon"), F.avg("dropoff_latitude").alias("m_lat")
     )
-    joined = trips.join(means, trips["passenger_count"].eqNullSafe(means["passenger_count"]), "left")
+    means = materialize(means)
+    # few passenger counts occur, so trips need no shuffle; with more values than that they are joined by them
+    few = means.count() <= MOST_BROADCAST_MEANS
+    joined = trips.join(F.broadcast(means) if few else means, trips["passenger_count"].eqNullSafe(means["passenger_count"]), "left")
     lon, lat = trips["dropoff_longitude"], trips["dropoff_latitude"]
     return joined.select(
         trips["key"],
