@@ -136,7 +136,7 @@ def _first_occurrences(sessions: DataFrame, keys: list[str], name: str) -> DataF
 
 
 def history_counts_of(events: DataFrame) -> DataFrame:
-    sessions = session_summary(events, with_codes=True)
+    sessions = materialize(session_summary(events, with_codes=True))
     per_code = sessions.select(
         "installation_id", "game_session", "title", "first_ts", F.explode("codes").alias("event_code")
     )
@@ -245,7 +245,7 @@ def assessment_features_of(events: DataFrame) -> DataFrame:
 
 
 def last_outcome_of(events: DataFrame) -> DataFrame:
-    assessments = session_summary(events).filter(F.col("type") == "Assessment")
+    assessments = materialize(session_summary(events).filter(F.col("type") == "Assessment"))
     titles = [r[0] for r in collect_bounded(assessments.select("title").distinct().orderBy("title"), 1000, "assessment titles")]
     sessions = assessments.filter(F.col("attempts") > 0)
     latest = F.struct(*[F.col(c) for c in SESSION_ORDER], F.col("accuracy"))
