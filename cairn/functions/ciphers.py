@@ -1,8 +1,7 @@
-"""Classical ciphers as array expressions over code points (JVM-side, O(n log n)).
+"""Classical ciphers over code points.
 
-A text is split into code points; permutations and keyed shifts are built
-with ``transform``/``filter`` and put back in order with ``array_sort``, so no
-per-row Python runs.
+Permutations are array expressions, put back in order with ``array_sort``.
+Keyed shifts are numpy work on each text inside Arrow batches.
 """
 
 from __future__ import annotations
@@ -30,35 +29,30 @@ def substitute(text: Column, shift: int) -> Column:
     return F.translate(text, src, dst)
 
 
-def _shift_letter(ch: Column, amount: Column) -> Column:
-    code = F.ascii(ch)
-    base = F.when(code >= 97, F.lit(97)).otherwise(F.lit(65))
-    return F.char(F.pmod(code - base + amount, F.lit(26)) + base)
+def vigenere(text: Column, key: str, decrypt: bool = False) -> Column:
+    """Shift ASCII letters by the key letter (a = 0); the key advances on letters only."""
+    steps = np.array([ord(c) - ord("a") for c in key.lower()]) * (-1 if decrypt else 1)
 
+    @F.arrow_udf("string")
+    def shift(texts: pa.Array) -> pa.Array:
+        out = []
+        for t in texts.to_pylist():
+            if t:
+                codes = np.frombuffer(t.encode("utf-32-le"), "<u4").astype(np.int64)
+                at = np.flatnonzero(is_letter(codes))
+                first = np.where(codes[at] >= ord("a"), ord("a"), ord("A"))
+                codes[at] = (codes[at] - first + np.resize(steps, len(at))) % 26 + first
+                t = codes.astype("<u4").tobytes().decode("utf-32-le")
+            out.append(t)
+        return pa.array(out, pa.string())
 
-def _is_ascii_letter(ch: Column) -> Column:
-    return ch.rlike("^[A-Za-z]$")
+    return shift(text)
 
 
-def vigenere(text: Column, key: str, decrypt: bool = False) -> Column:
-    """Shift ASCII letters by the key letter (a = 0); the key advances on letters only."""
-    shifts = [ord(c) - ord("a") for c in key.lower()]
-    if decrypt:
-        shifts = [-s for s in shifts]
-    key_arr = F.array(*[F.lit(s) for s in shifts])
-    chars = code_points(text)
-    tagged = F.transform(chars, lambda ch, i: F.struct(i.alias("pos"), ch.alias("ch")))
-    letters = F.filter(tagged, lambda x: _is_ascii_letter(x["ch"]))
-    others = F.filter(tagged, lambda x: ~_is_ascii_letter(x["ch"]))
-    shifted = F.transform(
-        letters,
-        lambda x, k: F.struct(
-            x["pos"].alias("pos"), _shift_letter(x["ch"], key_arr[F.pmod(k, F.lit(len(shifts)))]).alias("ch")
-        ),
-    )
-    ordered = F.array_sort(F.concat(shifted, others))
-    out = F.array_join(F.transform(ordered, lambda x: x["ch"]), "")
-    return F.when(F.size(chars) > 0, out).otherwise(text)
+def is_letter(codes: np.ndarray) -> np.ndarray:
+    """True for the code points of ASCII letters."""
+    small = codes | 32
+    return (small >= ord("a")) & (small <= ord("z"))
 
 
 PRINTABLE = "".join(map(chr, range(32, 127)))

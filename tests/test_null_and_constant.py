@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cairn.functions.geo import great_circle_km
 from cairn.operators.stats import pairwise_correlations, quadratic_kappa
 from cairn.plans.assessments import recommend_unplayed_of
-from cairn.plans.documents import mine_symbol_map_of, padded_match_of
+from cairn.plans.documents import aligned_counts, mine_symbol_map_of, padded_match_of
 from cairn.plans.taxi import fare_per_km_of
 
 
@@ -59,3 +59,16 @@ def test_recommendations_skip_what_was_played(spark):
     events = spark.createDataFrame(plays, "installation_id string, title string")
     got = sorted(map(tuple, recommend_unplayed_of(events, 2).collect()))
     assert got == [("1", 1, "c"), ("1", 2, "d"), ("2", 1, "c"), ("2", 2, "d"), ("3", 1, "b"), ("3", 2, "c"), ("4", 1, "a"), ("4", 2, "b"), ("5", 1, "a"), ("5", 2, "b")]
+
+
+def test_aligned_texts_leave_only_counts(spark):
+    # Made up for the test: the last two pairs are null or of unequal length and count for nothing.
+    rows = [("f", "aB é", "bC é"), ("f", "ab", "bc"), ("f", None, "x"), ("f", "abc", "ab")]
+    schema = "family string, plain string, cipher string"
+    for copies in (1, 50):
+        counts = aligned_counts(spark.createDataFrame(rows * copies, schema)).collect()
+        symbols = {(r.plain, r.cipher): r.n for r in counts if r.plain is not None}
+        shifts = {(r.k, r["shift"]): r.n for r in counts if r.plain is None}
+        once = {("a", "b"): 2, ("B", "C"): 1, (" ", " "): 1, ("é", "é"): 1, ("b", "c"): 1}
+        assert symbols == {pair: n * copies for pair, n in once.items()}
+        assert shifts == {(0, 1): 2 * copies, (1, 1): 2 * copies}
