@@ -90,14 +90,18 @@ def fare_baseline_report_of(trips: DataFrame) -> DataFrame:
 
 
 def table_profile_of(trips: DataFrame) -> DataFrame:
+    """One row per column. Distinct values are counted column by column, so tasks hold
+    single values and never whole rows for each of them."""
     numeric = {f.name for f in trips.schema.fields if isinstance(f.dataType, T.NumericType)}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in trips.columns:
-        aggs += [F.count(F.col(c)).alias(f"{c}__n"), F.countDistinct(F.col(c)).alias(f"{c}__d")]
+        aggs.append(F.count(F.col(c)).alias(f"{c}__n"))
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__sd")]
     wide = trips.agg(*aggs)
+    for c in trips.columns:
+        wide = wide.crossJoin(F.broadcast(trips.agg(F.countDistinct(F.col(c)).alias(f"{c}__d"))))
     rows = []
     for c in trips.columns:
         stats = [F.col(f"{c}__{s}") if c in numeric else F.lit(None).cast("double") for s in ("min", "max", "mean", "sd")]

@@ -61,3 +61,12 @@ def test_table_profile_counts(spark, odd):
     assert prof["passenger_count"]["distinct"] == ref["p"]
     assert prof["fare_amount"]["stddev"] == pytest.approx(ref["s"])
     assert prof["key"]["mean"] is None
+
+
+def test_table_profile_holds_single_values_and_not_rows(spark, capsys):
+    trips = spark.createDataFrame([("a", 1.5), ("b", 1.5), ("c", None)], "key string, fare double")
+    profile = t.table_profile_of(trips)
+    got = {r["column"]: (r["rows"], r["nulls"], r["distinct"], r["mean"]) for r in profile.collect()}
+    assert got == {"key": (3, 0, 3, None), "fare": (3, 1, 1, 1.5)}
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
