@@ -8,11 +8,10 @@ the requested columns are materialised.
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,16 +191,31 @@ ARCHIVE_MEMBER_SCHEMA = T.StructType(
 )
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+#: Bytes of members that are handed on at once; only a single larger member exceeds them.
+MEMBER_BYTES = 8 << 20
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ARCHIVE_MEMBER_SCHEMA.names
+    types = [pa.string(), pa.string(), pa.int64(), pa.binary()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
     for batch in batches:
-        rows = []
-        for path, blob in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(blob)) as archive:
+        for path, blob in zip(*batch.columns):
+            rows, held = [], 0
+            with zipfile.ZipFile(pa.BufferReader(blob.as_buffer())) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    rows.append((path, info.filename, info.file_size, archive.read(info)))
-        yield pd.DataFrame(rows, columns=[f.name for f in ARCHIVE_MEMBER_SCHEMA.fields])
+                    if rows and held + info.file_size > MEMBER_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+                    rows.append((path.as_py(), info.filename, info.file_size, archive.read(info)))
+                    held += info.file_size
+            if rows:
+                yield batch_of(rows)
 
 
 def read_archive_members(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
@@ -218,4 +232,4 @@ def read_archive_members(spark: SparkSession, root: str, glob: str = "*.zip") ->
         .load(root)
         .select("path", "content")
     )
-    return archives.mapInPandas(_members, ARCHIVE_MEMBER_SCHEMA)
+    return archives.mapInArrow(_members, ARCHIVE_MEMBER_SCHEMA)
