@@ -3,7 +3,7 @@
 Files are decoded by Spark's ``image`` data source (JVM image readers, one
 row per file, pixels in row-major BGR order), so decoding spreads over the
 cluster with the files. Resizing, colour conversion and flips are numpy work
-inside Arrow batches (``mapInPandas``); each image is handled on its own, so
+inside Arrow batches (``mapInArrow``); each image is handled on its own, so
 memory per task is bounded by the batch size times one image.
 
 Augmentation picks one of four operations per image from a hash of (seed,
@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Augmentation operations, indexed by the seeded draw.
 OPERATIONS = ["none", "flip_left_right", "flip_up_down", "rotate_90"]
@@ -58,26 +59,35 @@ def resize_nearest(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return img[rows][:, cols]
 
 
+def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)], names=schema.names)
+
+
 def _prepare_batches(height: int | None, width: int | None, gray: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for image_id, h, w, c, data in zip(batch["image_id"], batch["height"], batch["width"], batch["channels"], batch["data"]):
-                img = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c).astype(np.float32)
+            for image_id, *shape, data in zip(*batch.columns):
+                h, w, c = (n.as_py() for n in shape)
+                # only the pixels that stay are converted
+                img = resize_nearest(np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(h, w, c), height or h, width or w)
+                img = img.astype(np.float32)
                 if c >= 3:
                     img = img[..., 2::-1] if c == 3 else img[..., [2, 1, 0]]
                     if gray:
                         img = (img @ np.asarray(LUMA, dtype=np.float32))[..., None]
-                img = resize_nearest(img, height or h, width or w) / np.float32(255.0)
-                out.append((image_id, img.shape[0], img.shape[1], img.shape[2], img.reshape(-1)))
-            yield pd.DataFrame(out, columns=[f.name for f in PREPARED_SCHEMA.fields])
+                img = img / np.float32(255.0)
+                out.append((image_id.as_py(), *img.shape, img.reshape(-1)))
+            yield _batch(out, PREPARED_SCHEMA)
 
     return run
 
 
 def prepare_images_of(images: DataFrame, height: int | None = None, width: int | None = None, gray: bool = False) -> DataFrame:
     """Float pixels in [0, 1], RGB (or one luma channel), resized to (height, width)."""
-    return images.mapInPandas(_prepare_batches(height, width, gray), PREPARED_SCHEMA)
+    images = images.select("image_id", "height", "width", "channels", "data")
+    return images.mapInArrow(_prepare_batches(height, width, gray), PREPARED_SCHEMA)
 
 
 AUGMENTED_SCHEMA = T.StructType(
@@ -103,15 +113,17 @@ def apply_operation(arr: np.ndarray, operation: str) -> np.ndarray:
     return arr
 
 
-def _augment_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _augment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for row in batch.itertuples(index=False):
-            img = np.asarray(row.pixels, dtype=np.float32).reshape(row.height, row.width, row.channels)
-            mask = np.asarray(row.mask, dtype=np.int32).reshape(row.height, row.width)
-            img2, mask2 = apply_operation(img, row.operation), apply_operation(mask, row.operation)
-            out.append((row.image_id, row.operation, img2.shape[0], img2.shape[1], img2.shape[2], img2.reshape(-1), mask2.reshape(-1)))
-        yield pd.DataFrame(out, columns=[f.name for f in AUGMENTED_SCHEMA.fields])
+        for image_id, operation, *shape, pixels, mask in zip(*batch.columns):
+            h, w, c = (n.as_py() for n in shape)
+            img = pixels.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False).reshape(h, w, c)
+            drawn = mask.values.to_numpy(zero_copy_only=False).astype(np.int32, copy=False).reshape(h, w)
+            operation = operation.as_py()
+            img, drawn = apply_operation(img, operation), apply_operation(drawn, operation)
+            out.append((image_id.as_py(), operation, *img.shape, img.reshape(-1), drawn.reshape(-1)))
+        yield _batch(out, AUGMENTED_SCHEMA)
 
 
 def augment_images_of(pairs: DataFrame, seed: int) -> DataFrame:
@@ -122,10 +134,9 @@ def augment_images_of(pairs: DataFrame, seed: int) -> DataFrame:
     """
     choice = F.pmod(F.xxhash64(F.lit(seed), F.col("image_id")), F.lit(len(OPERATIONS)))
     ops = F.array(*[F.lit(o) for o in OPERATIONS])
-    tagged = pairs.select(
-        "image_id", "height", "width", "channels", "pixels", "mask", F.element_at(ops, (choice + 1).cast("int")).alias("operation")
-    )
-    return tagged.mapInPandas(_augment_batches, AUGMENTED_SCHEMA)
+    operation = F.element_at(ops, (choice + 1).cast("int")).alias("operation")
+    tagged = pairs.select("image_id", operation, "height", "width", "channels", "pixels", "mask")
+    return tagged.mapInArrow(_augment_batches, AUGMENTED_SCHEMA)
 
 
 def pixels_to_rows(prepared: DataFrame) -> DataFrame:
