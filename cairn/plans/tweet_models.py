@@ -31,6 +31,8 @@ from cairn.sources import load
 
 SMOOTHING = 1.0
 WORD_DIM = 32
+#: Posts from which one task learns word vectors; the tasks' vectors are averaged.
+POSTS_PER_TASK = 100_000
 
 
 def held_out() -> F.Column:
@@ -173,23 +175,25 @@ def sentiment_classifier_of(tweets: DataFrame, out: str | None = None) -> tuple[
     supervised = [f"{k}_wv_{c}" for k in ("mean", "max") for c in CLASSES]
     train = materialize(_post_vectors(train_posts, table))
     label = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc").setHandleInvalid("skip")
+    posts_seen = train.count()
     vectors = Word2Vec(inputCol="words", outputCol="w2v", vectorSize=WORD_DIM, minCount=1, windowSize=3, maxIter=5, seed=17)
+    vectors.setNumPartitions(1 + posts_seen // POSTS_PER_TASK)
     assemble = VectorAssembler(inputCols=["w2v", *supervised], outputCol="features")
     network = MultilayerPerceptronClassifier(layers=[WORD_DIM + len(supervised), 24, len(CLASSES)], maxIter=300, seed=17)
     model = Pipeline(stages=[label, vectors, assemble, network]).fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=CLASSES)
     held = _post_vectors(posts.filter(held_out()), table)
     scored = to_label.transform(model.transform(held))
-    judged = scored.select("text_id", "predicted", F.col("sentiment").alias("truth"))
+    judged = materialize(scored.select("text_id", "predicted", F.col("sentiment").alias("truth")))
     accuracy = judged.agg(F.avg((F.col("predicted") == F.col("truth")).cast("double"))).first()[0]
     top = train.groupBy("sentiment").count().agg(F.max("count")).first()[0]
-    report = {"holdout_accuracy": accuracy, "majority_share": top / train.count()}
+    report = {"holdout_accuracy": accuracy, "majority_share": top / posts_seen}
     if out:
         save_model(model, f"{out}/model")
         tweets.sparkSession.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(
             f"{out}/report"
         )
-    return scored.select("text_id", F.col("predicted").alias("label")), report
+    return judged.select("text_id", F.col("predicted").alias("label")), report
 
 
 def tweet_span_model(spark: SparkSession, root: str) -> DataFrame:

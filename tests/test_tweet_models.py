@@ -42,3 +42,10 @@ def test_sentiment_classifier_beats_majority(spark, small):
     held = posts[posts["text"].notna() & posts["text_id"].str.endswith("0")]
     assert set(pdf["text_id"]) == set(held["text_id"])
     assert set(pdf["label"]) <= {"neutral", "positive", "negative"}
+
+
+def test_word_vectors_learned_by_several_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(tm, "POSTS_PER_TASK", 200)
+    _, report = tm.sentiment_classifier_of(spark.read.parquet(f"{small}/tweets.parquet"))
+    assert report["holdout_accuracy"] >= 0.6
+    assert report["holdout_accuracy"] > report["majority_share"]
