@@ -9,18 +9,23 @@ iterative tree learners re-read it from shared storage, not from the source.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.calendar import calendar_parts
 from cairn.operators.models import assemble, class_probability, save_model, write_csv
 from cairn.plans.taxi import COORDINATES, clean_trips, trip_distance
-from cairn.session import materialize, output_path
+from cairn.session import materialize, output_path, output_root
 from cairn.sources import load
 
 CALENDAR = ["year", "month", "day", "weekday", "hour"]
@@ -86,29 +91,86 @@ def fare_model_of(trips: DataFrame, out: str | None = None) -> tuple[DataFrame,
     return scored, report
 
 
+def cut_predictions(model: RandomForestRegressionModel, depth: int, nodes: list[Row]) -> np.ndarray:
+    """What each leaf of each tree predicts once the trees are cut at ``depth``.
+
+    A tree grows level by level, so one cut at a depth is the tree that the same
+    seed grows to that depth. ``nodes`` are those of the saved model.
+    """
+    table = np.zeros((model.getNumTrees, 2 ** model.getMaxDepth()))
+    by_place = {(n["treeID"], n["id"]): n for n in nodes}
+    for tree in range(len(table)):
+        leaves = []
+        waiting = [(0, 0, None)]
+        while waiting:
+            place, level, cut = waiting.pop()
+            node = by_place[tree, place]
+            if level == depth:
+                cut = node["prediction"]
+            if node["leftChild"] < 0:
+                leaves.append(node["prediction"] if cut is None else cut)
+            else:
+                waiting += [(node["rightChild"], level + 1, cut), (node["leftChild"], level + 1, cut)]
+        table[tree, : len(leaves)] = leaves
+    return table
+
+
+def _squared_errors(tables: dict[int, np.ndarray]):
+    trees = np.arange(len(next(iter(tables.values()))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fares = batch.column(0).to_numpy(zero_copy_only=False)
+            leaves = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(fares), len(trees))
+            errors = [float(((table[trees, leaves].mean(axis=1) - fares) ** 2).sum()) for table in tables.values()]
+            columns = [pa.array(list(tables), pa.int32()), pa.array(errors, pa.float64()), pa.array([len(fares)] * len(errors), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["depth", "sse", "n"])
+
+    return run
+
+
+def rmse_by_depth(model: RandomForestRegressionModel, held: DataFrame, depths: list[int]) -> dict[int, float]:
+    """RMSE on ``held`` of the forest cut at each depth, in one pass over the rows."""
+    spark = held.sparkSession
+    path = f"{output_root(spark)}/grid_search/{uuid.uuid4().hex}"
+    model.write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = nodes.select("treeID", "id", "prediction", "leftChild", "rightChild").collect()
+    tables = {depth: cut_predictions(model, depth, nodes) for depth in depths}
+    leaves = model.copy().setLeafCol("leaves").transform(held).select("fare_amount", vector_to_array("leaves").alias("leaves"))
+    errors = leaves.mapInArrow(_squared_errors(tables), "depth int, sse double, n long")
+    rmse = F.sqrt(F.sum("sse") / F.sum("n"))
+    return {row["depth"]: row["rmse"] for row in errors.groupBy("depth").agg(rmse.alias("rmse")).collect()}
+
+
 def grid_search_of(trips: DataFrame, parallelism: int = 2) -> DataFrame:
-    """Mean validation RMSE of a random forest per (depth, trees) grid point."""
+    """Mean validation RMSE of a random forest per (depth, trees) grid point.
+
+    Only the deepest forests are fitted; the shallower ones are cut from them.
+    """
     clean = with_fare_features(clean_trips(trips))
     # keys without a final digit are dealt by a hash, so that every clean trip takes part
     fold = F.pmod(F.coalesce(key_digit().cast("long"), F.xxhash64("key")), F.lit(5)).cast("int")
     data = materialize(
         assemble(clean.select("fare_amount", *FEATURES, fold.alias("fold")), FEATURES)
     )
-    forest = RandomForestRegressor(featuresCol="features", labelCol="fare_amount", seed=5)
-    grid = ParamGridBuilder().addGrid(forest.maxDepth, GRID_DEPTHS).addGrid(forest.numTrees, GRID_TREES).build()
+    *shallow, deepest = sorted(GRID_DEPTHS)
+    forest = RandomForestRegressor(featuresCol="features", labelCol="fare_amount", maxDepth=deepest, seed=5)
     cv = CrossValidator(
         estimator=forest,
-        estimatorParamMaps=grid,
+        estimatorParamMaps=ParamGridBuilder().addGrid(forest.numTrees, GRID_TREES).build(),
         evaluator=RegressionEvaluator(labelCol="fare_amount", metricName="rmse"),
         foldCol="fold",
         numFolds=5,
         parallelism=parallelism,
+        collectSubModels=True,
     )
     fitted = cv.fit(data)
-    rows = [
-        (params[forest.maxDepth], params[forest.numTrees], float(score))
-        for params, score in zip(grid, fitted.avgMetrics)
-    ]
+    rows = [(deepest, trees, float(score)) for trees, score in zip(GRID_TREES, fitted.avgMetrics)]
+    for trees, models in zip(GRID_TREES, zip(*fitted.subModels)):
+        scores = [rmse_by_depth(model, data.filter(F.col("fold") == i), shallow) for i, model in enumerate(models)]
+        rows += [(depth, trees, float(np.mean([s[depth] for s in scores]))) for depth in shallow]
+    rows.sort()
     best = min(rows, key=lambda r: (r[2], r[1], r[0]))
     spark = trips.sparkSession
     return spark.createDataFrame(

@@ -1,5 +1,8 @@
 import pandas as pd
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import RandomForestRegressor
 
+from cairn.operators.models import assemble
 from cairn.plans import profiling, taxi_models
 from tests.oracle import check_against_sql
 
@@ -25,6 +28,17 @@ def test_grid_search_marks_lowest_rmse(spark, small):
     assert bool(pdf.loc[(pdf["depth"] == best["depth"]) & (pdf["trees"] == best["trees"]), "chosen"].iloc[0])
 
 
+def test_forest_cut_at_a_depth_scores_like_one_grown_to_it(spark, small):
+    clean = taxi_models.with_fare_features(taxi_models.clean_trips(spark.read.parquet(f"{small}/taxi_trips.parquet")))
+    data = assemble(clean.select("fare_amount", *taxi_models.FEATURES), taxi_models.FEATURES).cache()
+    forest = RandomForestRegressor(featuresCol="features", labelCol="fare_amount", numTrees=5, seed=5)
+    evaluator = RegressionEvaluator(labelCol="fare_amount", metricName="rmse")
+    cut = taxi_models.rmse_by_depth(forest.copy({forest.maxDepth: 8}).fit(data), data, [2, 4, 8])
+    for depth, rmse in cut.items():
+        grown = forest.copy({forest.maxDepth: depth}).fit(data)
+        assert abs(evaluator.evaluate(grown.transform(data)) - rmse) < 1e-9
+
+
 def test_route_outliers_routes_exactly_the_riskiest(spark, odd):
     pdf = taxi_models.route_outliers_of(spark.read.parquet(f"{odd}/taxi_trips.parquet"), n=5).toPandas()
     expected = set(pdf.sort_values(["risk", "key"], ascending=[False, True]).head(5)["key"])
