@@ -41,6 +41,9 @@ PREPARED_SCHEMA = T.StructType(
 def read_images(spark: SparkSession, path: str) -> DataFrame:
     """Decoded images under ``path``: id (file name without extension), size and bytes."""
     images = spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", True).load(path)
+    # Spark opens about 32 small files in a task, too few for the start of a Python worker to pay off
+    tasks = images.rdd.getNumPartitions()
+    images = images.coalesce(max(1, tasks // 8, min(tasks, 2 * spark.sparkContext.defaultParallelism)))
     name = F.element_at(F.split(F.col("image.origin"), "/"), -1)
     return images.select(
         F.regexp_replace(name, r"\.[^.]*$", "").alias("image_id"),
@@ -59,6 +62,15 @@ def resize_nearest(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return img[rows][:, cols]
 
 
+def keep_rows(images: DataFrame, height: int) -> DataFrame:
+    """Only the ``height`` pixel rows of each image that ``resize_nearest`` picks,
+    so that the others never leave the JVM."""
+    line = F.col("width") * F.col("channels")
+    picked = [F.least(F.floor(F.lit(i + 0.5) * F.col("height") / height), F.col("height") - 1).cast("int") for i in range(height)]
+    data = F.concat(*[F.substring("data", row * line + 1, line) for row in picked])
+    return images.select("image_id", F.lit(height).alias("height"), "width", "channels", data.alias("data"))
+
+
 def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, schema)], names=schema.names)
@@ -87,6 +99,8 @@ def _prepare_batches(height: int | None, width: int | None, gray: bool):
 def prepare_images_of(images: DataFrame, height: int | None = None, width: int | None = None, gray: bool = False) -> DataFrame:
     """Float pixels in [0, 1], RGB (or one luma channel), resized to (height, width)."""
     images = images.select("image_id", "height", "width", "channels", "data")
+    if height:
+        images = keep_rows(images, height)
     return images.mapInArrow(_prepare_batches(height, width, gray), PREPARED_SCHEMA)
 
 
